@@ -1,0 +1,75 @@
+"""Frequent items in bounded memory with mergeable Misra-Gries summaries.
+
+Each task folds its rows, one Arrow batch at a time, into a summary of at
+most ``k`` counters: the batch's exact counts are added, then the
+``(k+1)``-th largest counter value is subtracted and non-positive counters
+are dropped. A summary under-counts each item by at most ``n / (k + 1)``
+where ``n`` is the number of rows folded, and summaries add up: summing the
+per-task counters per item keeps the total error below ``N / (k + 1)``.
+
+Only ``k`` counters per task leave the executors, so memory and shuffle size
+do not grow with the number of distinct items.
+"""
+
+from __future__ import annotations
+
+import math
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _fold(summary: pd.Series, counts: pd.Series, k: int) -> pd.Series:
+    merged = summary.add(counts, fill_value=0) if len(summary) else counts
+    if len(merged) > k:
+        cut = merged.nlargest(k + 1).iloc[-1]
+        merged = merged - cut
+        merged = merged[merged > 0]
+    return merged
+
+
+def _summaries(item_type: T.DataType, k: int):
+    out_schema = T.StructType([
+        T.StructField("item", item_type),
+        T.StructField("counter", T.LongType()),
+        T.StructField("rows", T.LongType()),
+    ])
+
+    def summarize(batches):
+        summary = pd.Series(dtype="int64")
+        rows = 0
+        for batch in batches:
+            values = batch["item"]
+            rows += len(values)
+            summary = _fold(summary, values.value_counts(sort=False), k)
+        frame = pd.DataFrame({"item": summary.index, "counter": summary.values.astype("int64"),
+                              "rows": 0})
+        # One extra row per task carries the number of rows it folded.
+        total = pd.DataFrame({"item": [None], "counter": [0], "rows": [rows]})
+        yield pd.concat([frame, total], ignore_index=True)
+
+    return summarize, out_schema
+
+
+def frequent_items(items: DataFrame, column: str, support: float, tolerance: float) -> DataFrame:
+    """Items occurring at least ``support * N`` times, with estimated counts.
+
+    Guarantees, for ``N`` non-null input rows and true count ``c``: every
+    item with ``c >= support * N`` is listed; none with
+    ``c < (support - tolerance) * N`` is listed; each estimate lies within
+    ``tolerance * N`` of ``c`` (it never exceeds it).
+    """
+    k = math.ceil(2.0 / tolerance)
+    item_type = items.schema[column].dataType
+    summarize, schema = _summaries(item_type, k)
+    partial = (items.where(F.col(column).isNotNull())
+               .select(F.col(column).alias("item"))
+               .mapInPandas(summarize, schema))
+    # Summaries are added per item; the row totals ride along as null items.
+    merged = partial.groupBy("item").agg(F.sum("counter").alias("est"), F.sum("rows").alias("rows"))
+    total = merged.where(F.col("item").isNull()).select(F.max("rows")).scalar()
+    threshold = support - tolerance / 2.0
+    return (merged.where(F.col("item").isNotNull() & (F.col("est") >= F.lit(threshold) * total))
+            .select(F.col("item").alias(column), F.col("est").cast("long").alias("est_count")))
