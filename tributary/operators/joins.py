@@ -1,0 +1,22 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``side`` for broadcast only after counting that it is small.
+
+    The count stops at ``max_rows + 1``. A larger side is left to the
+    planner, which shuffles both inputs (sort-merge or shuffled hash join,
+    with skew splitting under adaptive execution).
+    """
+    if side.isStreaming:
+        return side
+    rows = side.limit(max_rows + 1).count()
+    return F.broadcast(side) if rows <= max_rows else side
