@@ -14,12 +14,17 @@ do not grow with the number of distinct items.
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# UDFs defined here travel with their code, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _fold(summary: pd.Series, counts: pd.Series, k: int) -> pd.Series:
     merged = summary.add(counts, fill_value=0) if len(summary) else counts

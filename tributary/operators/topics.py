@@ -67,12 +67,15 @@ def merge_topics(log: DataFrame, topics: list[str]) -> DataFrame:
                     F.col("offset").alias("src_offset"), "key", "value"))
 
 
-def log_lines(log: DataFrame) -> DataFrame:
-    """``topic[partition@offset] key: value`` per record; nulls print as null."""
-    text = as_text(log)
-    line = F.format_string("%s[%d@%d] %s: %s", "topic", "partition", "offset",
+def log_line():
+    """``topic[partition@offset] key: value`` over text keys and values; nulls print as null."""
+    return F.format_string("%s[%d@%d] %s: %s", "topic", "partition", "offset",
                            F.coalesce("key", F.lit("null")), F.coalesce("value", F.lit("null")))
-    return text.select("partition", "offset", line.alias("line"))
+
+
+def log_lines(log: DataFrame) -> DataFrame:
+    """One labelled line per record."""
+    return as_text(log).select("partition", "offset", log_line().alias("line"))
 
 
 def partition_extents(log: DataFrame, chunk: int = OFFSET_CHUNK) -> DataFrame:
