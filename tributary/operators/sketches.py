@@ -1,14 +1,15 @@
 """Frequent items in bounded memory with mergeable Misra-Gries summaries.
 
 Each task folds its rows, one Arrow batch at a time, into a summary of at
-most ``k`` counters: the batch's exact counts are added, then the
+most ``k`` counters: exact counts of the new rows are added, then the
 ``(k+1)``-th largest counter value is subtracted and non-positive counters
 are dropped. A summary under-counts each item by at most ``n / (k + 1)``
 where ``n`` is the number of rows folded, and summaries add up: summing the
 per-task counters per item keeps the total error below ``N / (k + 1)``.
 
-Only ``k`` counters per task leave the executors, so memory and shuffle size
-do not grow with the number of distinct items.
+Counting, merging and pruning run in Arrow compute kernels, so values never
+become Python objects, and only ``k`` counters per task are shuffled: memory
+and shuffle size do not grow with the number of distinct items.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from __future__ import annotations
 import math
 import sys
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,52 +28,70 @@ from pyspark.sql import types as T
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _fold(summary: pd.Series, counts: pd.Series, k: int) -> pd.Series:
-    merged = summary.add(counts, fill_value=0) if len(summary) else counts
-    if len(merged) > k:
-        cut = merged.nlargest(k + 1).iloc[-1]
-        merged = merged - cut
-        merged = merged[merged > 0]
-    return merged
+def _merge(tables: list[pa.Table]) -> pa.Table:
+    merged = pa.concat_tables(tables).group_by("item").aggregate([("counter", "sum")])
+    return merged.rename_columns(["item", "counter"])
 
 
-def _summaries(item_type: T.DataType, k: int):
-    out_schema = T.StructType([
-        T.StructField("item", item_type),
-        T.StructField("counter", T.LongType()),
-        T.StructField("rows", T.LongType()),
-    ])
+def _prune(summary: pa.Table, k: int) -> pa.Table:
+    """Subtract the (k+1)-th largest counter; keep what stays positive."""
+    if summary.num_rows <= k:
+        return summary
+    top = pc.select_k_unstable(summary, k + 1, sort_keys=[("counter", "descending")])
+    cut = summary.column("counter").take(top).to_pylist()[-1]
+    kept = summary.filter(pc.greater(summary.column("counter"), cut))
+    return kept.set_column(1, "counter", pc.subtract(kept.column("counter"), cut))
 
+
+def _summarizer(item_type: pa.DataType, k: int, split_pattern: str | None):
     def summarize(batches):
-        summary = pd.Series(dtype="int64")
-        rows = 0
+        summary = pa.table({"item": pa.array([], item_type), "counter": pa.array([], pa.int64())})
+        pending, pending_rows, rows = [], 0, 0
         for batch in batches:
-            values = batch["item"]
+            values = batch.column(0)
+            if split_pattern is not None:
+                values = pc.list_flatten(pc.split_pattern_regex(values, split_pattern))
+                values = values.filter(pc.not_equal(values, ""))
             rows += len(values)
-            summary = _fold(summary, values.value_counts(sort=False), k)
-        frame = pd.DataFrame({"item": summary.index, "counter": summary.values.astype("int64"),
-                              "rows": 0})
+            counts = pc.value_counts(values)
+            pending.append(pa.table({"item": counts.field("values"),
+                                     "counter": pc.cast(counts.field("counts"), pa.int64())}))
+            pending_rows += len(counts)
+            if pending_rows > 4 * k:
+                summary = _prune(_merge([summary] + pending), k)
+                pending, pending_rows = [], 0
+        summary = _prune(_merge([summary] + pending), k)
         # One extra row per task carries the number of rows it folded.
-        total = pd.DataFrame({"item": [None], "counter": [0], "rows": [rows]})
-        yield pd.concat([frame, total], ignore_index=True)
+        total = pa.table({"item": pa.array([None], item_type), "counter": pa.array([0], pa.int64())})
+        out = pa.concat_tables([summary, total])
+        rows_col = pa.array([0] * summary.num_rows + [rows], pa.int64())
+        yield from out.append_column("rows", rows_col).to_batches()
+
+    return summarize
 
-    return summarize, out_schema
 
+_ARROW_TYPES = {T.StringType: pa.string(), T.LongType: pa.int64(), T.IntegerType: pa.int32()}
 
-def frequent_items(items: DataFrame, column: str, support: float, tolerance: float) -> DataFrame:
+
+def frequent_items(items: DataFrame, column: str, support: float, tolerance: float,
+                   split_pattern: str | None = None) -> DataFrame:
     """Items occurring at least ``support * N`` times, with estimated counts.
 
-    Guarantees, for ``N`` non-null input rows and true count ``c``: every
-    item with ``c >= support * N`` is listed; none with
+    Guarantees, for ``N`` non-null items and true count ``c``: every item
+    with ``c >= support * N`` is listed; none with
     ``c < (support - tolerance) * N`` is listed; each estimate lies within
     ``tolerance * N`` of ``c`` (it never exceeds it).
+
+    With ``split_pattern`` (an RE2 pattern), each string value is a text
+    whose non-empty pieces between matches are the items; the split runs in
+    the task, so texts rather than single items travel to it.
     """
     k = math.ceil(2.0 / tolerance)
-    item_type = items.schema[column].dataType
-    summarize, schema = _summaries(item_type, k)
-    partial = (items.where(F.col(column).isNotNull())
-               .select(F.col(column).alias("item"))
-               .mapInPandas(summarize, schema))
+    spark_type = items.schema[column].dataType
+    out_schema = T.StructType([T.StructField("item", spark_type), T.StructField("counter", T.LongType()),
+                               T.StructField("rows", T.LongType())])
+    partial = (items.where(F.col(column).isNotNull()).select(F.col(column).alias("item"))
+               .mapInArrow(_summarizer(_ARROW_TYPES[type(spark_type)], k, split_pattern), out_schema))
     # Summaries are added per item; the row totals ride along as null items.
     merged = partial.groupBy("item").agg(F.sum("counter").alias("est"), F.sum("rows").alias("rows"))
     total = merged.where(F.col("item").isNull()).select(F.max("rows")).scalar()

@@ -74,16 +74,19 @@ def token_histogram(lines: DataFrame) -> DataFrame:
 def file_token_counts(lines: DataFrame) -> DataFrame:
     """Per path: lines, non-empty whitespace tokens, distinct such tokens.
 
-    The distinct count is planned as a shuffle on (path, token) followed by
-    one on path, so a very large file is spread over its tokens.
+    Two hash aggregations: first per (path, token), which spreads a very
+    large file over its tokens, then per path. A line without tokens still
+    yields one row (null token) so that it is counted as a line.
     """
     rows = lines.select("path", F.posexplode_outer(non_empty(split_line("line", "whitespace")))
                         .alias("pos", "token"))
-    return (rows.groupBy("path")
-            .agg(F.sum(F.when(F.col("pos").isNull() | (F.col("pos") == 0), 1).otherwise(0))
-                 .cast("long").alias("line_count"),
-                 F.count("token").alias("token_count"),
-                 F.countDistinct("token").alias("distinct_tokens")))
+    first = F.when(F.col("pos").isNull() | (F.col("pos") == 0), 1).otherwise(0)
+    per_token = (rows.groupBy("path", "token")
+                 .agg(F.count("token").alias("n"), F.sum(first).alias("line_starts")))
+    return (per_token.groupBy("path")
+            .agg(F.sum("line_starts").cast("long").alias("line_count"),
+                 F.sum("n").cast("long").alias("token_count"),
+                 F.count("token").alias("distinct_tokens")))
 
 
 def approx_distinct_tokens(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -92,8 +95,17 @@ def approx_distinct_tokens(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
             .agg(F.approx_count_distinct("token", rsd).cast("long").alias("est_distinct")))
 
 
+# Java's \s as an RE2 class: non-empty whitespace tokens are the maximal runs
+# of other characters, whatever the rules for empty tokens.
+WHITESPACE_CLASS_RE2 = r"[ \t\n\x0B\f\r]+"
+
+
 def approx_frequent_tokens(lines: DataFrame, support: float = 0.001,
                            tolerance: float = 0.0005) -> DataFrame:
-    """Frequent non-empty whitespace tokens, counted in bounded memory."""
-    tokens = lines.select(F.explode(non_empty(split_line("line", "whitespace"))).alias("token"))
-    return frequent_items(tokens, "token", support, tolerance)
+    """Frequent non-empty whitespace tokens, counted in bounded memory.
+
+    Lines go to the summarizing tasks whole and are split there, which moves
+    far fewer values out of the JVM than one row per token.
+    """
+    return frequent_items(lines.select(F.col("line").alias("token")), "token", support, tolerance,
+                          split_pattern=WHITESPACE_CLASS_RE2)
