@@ -9,8 +9,10 @@ copies of it.
 Scale notes:
 
 * Validation is a narrow filter, applied before any shuffle.
-* Replays are removed with one hash shuffle on the record id. Results that
-  are idempotent under repeats (extremes, distinct counts) skip that shuffle.
+* Replays are exact copies, so a batch removes them as distinct rows of the
+  columns it needs (one hash aggregate; no sort), projecting first so the
+  scan reads only those columns. Results that are idempotent under repeats
+  (extremes, distinct counts) skip that shuffle altogether.
 * Aggregates run partial-then-final, so a hot client or product is folded on
   the map side before it reaches a single reducer.
 * Per-client ranking works on aggregated counts (at most one row per client
@@ -55,19 +57,27 @@ def is_valid() -> Column:
     return cond & ~F.exists("products", lambda p: p["product_id"].isNull())
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per record id; landing replays are exact copies."""
-    return records.dropDuplicates(RECORD_ID)
+def distinct_records(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per record id, keeping ``columns`` (all when None).
+
+    Landing replays are exact copies, so in batch the distinct rows of the
+    projected columns (which include the record id) are the records. A
+    stream keeps de-duplication state per record id only.
+    """
+    cols = records.columns if columns is None else RECORD_ID + [c for c in columns if c not in RECORD_ID]
+    if records.isStreaming:
+        return records.dropDuplicates(RECORD_ID).select(*cols)
+    return records.select(*cols).distinct()
 
 
-def valid_records(records: DataFrame, distinct: bool = True) -> DataFrame:
+def valid_records(records: DataFrame, distinct: bool = True, columns: list[str] | None = None) -> DataFrame:
     """Valid order records, replays removed unless ``distinct`` is False.
 
     The filter runs first so that only valid rows are shuffled for the
     de-duplication.
     """
     valid = records.where(is_valid())
-    return distinct_records(valid) if distinct else valid
+    return distinct_records(valid, columns) if distinct else valid
 
 
 def valid_elements(records: DataFrame) -> DataFrame:
@@ -86,7 +96,7 @@ def quarantine(records: DataFrame) -> DataFrame:
     """Rejected records with the reason of their first failed check."""
     rejected = (records.select(*RECORD_ID, "order_id", reject_reason().alias("reason"))
                 .where(F.col("reason").isNotNull()))
-    return rejected.dropDuplicates(RECORD_ID)
+    return distinct_records(rejected)
 
 
 def client_orders(records: DataFrame, client_id: int) -> DataFrame:
@@ -196,7 +206,7 @@ def delivery_days_quantiles(valid: DataFrame, quantiles=(0.5, 0.9, 0.99),
 
 def rekey(records: DataFrame) -> DataFrame:
     """Replace each record's key with its client id as decimal text."""
-    return (distinct_records(records)
+    return (distinct_records(records, ["order_id", "rec_key", "client_id"])
             .select(*RECORD_ID, "order_id", F.col("rec_key").alias("old_key"),
                     F.col("client_id").cast("string").alias("new_key")))
 

@@ -1,7 +1,8 @@
 """Record-frame operators: scan, route, merge, log lines and partition extents.
 
 A record is identified by ``(topic, partition, offset)``; landing replays are
-exact copies and are removed with one hash shuffle on that identity.
+exact copies. A batch removes them as distinct rows of the columns it needs
+(a hash aggregate, no sort); a stream keeps state per identity only.
 """
 
 from __future__ import annotations
@@ -17,8 +18,12 @@ from tributary.schemas import TOPIC_RECORD_ID
 OFFSET_CHUNK = 1 << 20
 
 
-def distinct_records(log: DataFrame) -> DataFrame:
-    return log.dropDuplicates(TOPIC_RECORD_ID)
+def distinct_records(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per record identity, keeping ``columns`` (all when None)."""
+    cols = log.columns if columns is None else TOPIC_RECORD_ID + [c for c in columns if c not in TOPIC_RECORD_ID]
+    if log.isStreaming:
+        return log.dropDuplicates(TOPIC_RECORD_ID).select(*cols)
+    return log.select(*cols).distinct()
 
 
 def select_topics(log: DataFrame, topics: list[str] | None) -> DataFrame:
@@ -48,7 +53,7 @@ def route_target(value: str = "value"):
 
 
 def route(log: DataFrame) -> DataFrame:
-    return (distinct_records(log)
+    return (distinct_records(log, ["key", "value"])
             .select("topic", "partition", "offset", route_target().alias("target"), "key", "value"))
 
 
@@ -62,7 +67,7 @@ def merge(*frames: DataFrame) -> DataFrame:
 
 def merge_topics(log: DataFrame, topics: list[str]) -> DataFrame:
     """Records of several topics as one frame, with their source identity."""
-    return (distinct_records(select_topics(log, topics))
+    return (distinct_records(select_topics(log, topics), ["key", "value"])
             .select(F.col("topic").alias("src_topic"), F.col("partition").alias("src_partition"),
                     F.col("offset").alias("src_offset"), "key", "value"))
 

@@ -22,6 +22,9 @@ from tributary.session import scratch_path
 from tributary.sources.tables import read_table
 
 
+DAYS_COLUMNS = ["client_id", "order_id", "placed_date", "delivered_date"]
+
+
 def read_order_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "order_feed", ORDER_RECORD)
 
@@ -39,7 +42,8 @@ def client_orders_job(spark: SparkSession, tables_dir: str, client_id: int = 1)
 
 def delivery_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivery days for every valid order record."""
-    return ops.delivery_time(valid_feed(spark, tables_dir))
+    feed = read_order_feed(spark, tables_dir)
+    return ops.delivery_time(ops.valid_records(feed, columns=DAYS_COLUMNS))
 
 
 def order_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +86,8 @@ def approx_distinct_products_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def delivery_days_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, p90 and p99 of delivery days."""
-    return ops.delivery_days_quantiles(valid_feed(spark, tables_dir))
+    feed = read_order_feed(spark, tables_dir)
+    return ops.delivery_days_quantiles(ops.valid_records(feed, columns=DAYS_COLUMNS))
 
 
 def rekey_job(spark: SparkSession, tables_dir: str) -> DataFrame:
