@@ -102,6 +102,8 @@ def test_result_does_not_depend_on_partitioning(edge):
     (jobs.order_analytics_batch_job, jobs.TOP_PRODUCTS_SQL),
     (jobs.client_order_watch_job, jobs.CLIENT_ORDER_WATCH_SQL),
     (jobs.assemble_orders_job, jobs.ASSEMBLE_ORDERS_SQL),
+    (jobs.client_order_summary_job, jobs.CLIENT_ORDER_SUMMARY_SQL),
+    (jobs.delivery_days_histogram_job, jobs.DELIVERY_DAYS_HISTOGRAM_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_jobs_match_sql(spark, data_root, job, sql, folder):
@@ -150,3 +152,9 @@ def test_client_filter_reaches_scan(spark, small_dir):
     pushed = next(line for line in plan.splitlines() if line.startswith("PushedFilters"))
     assert "EqualTo(client_id,1)" in pushed
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_histogram_buckets(edge):
+    rows = {(r.client_id, r.bucket): r.records
+            for r in ops.delivery_days_histogram(ops.valid_records(edge)).collect()}
+    assert rows == {(1, "1-7"): 1, (1, "8-30"): 2, (1, "negative"): 1, (1, "same day"): 2, (2, "31-90"): 1}

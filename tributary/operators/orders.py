@@ -245,3 +245,47 @@ def assemble_orders(orders: DataFrame, lineitem: DataFrame, part: DataFrame) ->
                     F.to_date("o_orderdate").alias("placed_date"),
                     F.to_date("last_ship").alias("delivered_date"),
                     F.col("o_totalprice").alias("total_price")))
+
+
+def client_summary(valid: DataFrame) -> DataFrame:
+    """Per client: records, distinct orders, product elements, spend and delivery days.
+
+    One aggregation over distinct valid records; the distinct order count
+    is planned as a shuffle on (client, order) first, so a very large client
+    is spread over its orders.
+    """
+    days = F.datediff("delivered_date", "placed_date")
+    return (valid.groupBy("client_id")
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.countDistinct("order_id").alias("orders"),
+                 F.sum(F.size("products")).cast("long").alias("product_elements"),
+                 F.sum("total_price").alias("total_spend"),
+                 F.avg(days).alias("avg_delivery_days"),
+                 F.min("placed_date").alias("first_placed"),
+                 F.max("placed_date").alias("last_placed")))
+
+
+# Delivery-day buckets: name and inclusive bounds (None: open).
+DELIVERY_BUCKETS = [
+    ("negative", None, -1),
+    ("same day", 0, 0),
+    ("1-7", 1, 7),
+    ("8-30", 8, 30),
+    ("31-90", 31, 90),
+    ("over 90", 91, None),
+]
+
+
+def delivery_days_histogram(valid: DataFrame) -> DataFrame:
+    """Valid records per client and delivery-day bucket."""
+    days = F.datediff("delivered_date", "placed_date")
+    bucket = None
+    for name, lo, hi in DELIVERY_BUCKETS:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (days >= lo)
+        if hi is not None:
+            cond = cond & (days <= hi)
+        bucket = F.when(cond, F.lit(name)) if bucket is None else bucket.when(cond, F.lit(name))
+    return (valid.select("client_id", bucket.alias("bucket"))
+            .groupBy("client_id", "bucket").agg(F.count(F.lit(1)).alias("records")))

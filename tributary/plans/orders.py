@@ -145,6 +145,19 @@ def client_order_watch_job(spark: SparkSession, tables_dir: str, client_id: int
                        "delivery_days")
 
 
+def client_order_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client: records, orders, product elements, spend, delivery days, first and last order."""
+    feed = read_order_feed(spark, tables_dir)
+    return ops.client_summary(ops.valid_records(
+        feed, columns=["client_id", "order_id", "products", "total_price", "placed_date", "delivered_date"]))
+
+
+def delivery_days_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid records per client and delivery-day bucket (negative, same day, ..., over 90)."""
+    feed = read_order_feed(spark, tables_dir)
+    return ops.delivery_days_histogram(ops.valid_records(feed, columns=DAYS_COLUMNS))
+
+
 def assemble_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nested orders built from the flat order, line and part tables."""
     return ops.assemble_orders(read_table(spark, tables_dir, "orders"),
@@ -256,3 +269,23 @@ SELECT o.o_orderkey AS order_id, o.o_custkey AS client_id, po.products,
 FROM orders o JOIN per_order po ON o.o_orderkey = po.l_orderkey
 WHERE o.o_custkey IS NOT NULL AND o.o_orderdate IS NOT NULL AND o.o_totalprice IS NOT NULL
 """
+
+CLIENT_ORDER_SUMMARY_SQL = VALID_RECORDS_SQL + """
+SELECT client_id, count(*) AS records, count(DISTINCT order_id) AS orders,
+       CAST(sum(len(products)) AS BIGINT) AS product_elements, sum(total_price) AS total_spend,
+       avg(delivered_date - placed_date) AS avg_delivery_days,
+       min(placed_date) AS first_placed, max(placed_date) AS last_placed
+FROM valid GROUP BY client_id
+"""
+
+DELIVERY_DAYS_HISTOGRAM_SQL = VALID_RECORDS_SQL + """
+SELECT client_id, bucket, count(*) AS records FROM (
+  SELECT client_id, CASE
+    WHEN delivered_date - placed_date < 0 THEN 'negative'
+    WHEN delivered_date - placed_date = 0 THEN 'same day'
+    WHEN delivered_date - placed_date <= 7 THEN '1-7'
+    WHEN delivered_date - placed_date <= 30 THEN '8-30'
+    WHEN delivered_date - placed_date <= 90 THEN '31-90'
+    ELSE 'over 90' END AS bucket
+  FROM valid) GROUP BY client_id, bucket
+"""

@@ -14,12 +14,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC times, adaptive execution with skew-join
-# splitting, and no web UI.
+# splitting, streaming state kept off-heap in RocksDB (de-duplication and
+# running aggregates cover the whole history, so state grows with the data),
+# and no web UI.
 BASE_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
