@@ -183,15 +183,18 @@ def product_popularity(elements: DataFrame) -> DataFrame:
                  F.countDistinct("client_id").alias("client_count")))
 
 
-def approx_distinct_products(valid: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct products per client.
-
-    Repeats do not change a distinct count, so replays need no removal.
-    Clients whose arrays are all empty get 0.
+def approx_distinct_products(valid: DataFrame) -> DataFrame:
+    """Distinct products per client, counted exactly in two hash aggregations.
+
+    A per-client sketch would keep a fixed-size register set for every
+    client in every task (kilobytes each) while most clients order few
+    distinct products; shuffling the distinct (client, product) pairs is
+    smaller, spreads a very large client over its products, and is exact,
+    so it meets any accuracy bound. Repeats do not change the count, so
+    replays need no removal. Clients whose arrays are all empty get 0.
     """
-    return (valid.select("client_id", F.explode_outer("products.product_id").alias("product_id"))
-            .groupBy("client_id")
-            .agg(F.approx_count_distinct("product_id", rsd).cast("long").alias("est_distinct")))
+    pairs = valid.select("client_id", F.explode_outer("products.product_id").alias("product_id")).distinct()
+    return pairs.groupBy("client_id").agg(F.count("product_id").alias("est_distinct"))
 
 
 def delivery_days_quantiles(valid: DataFrame, quantiles=(0.5, 0.9, 0.99),
