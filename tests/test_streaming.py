@@ -123,3 +123,15 @@ def test_streamed_upsert_ignores_replays(spark, scratch):
     latest = changes.groupBy("id").agg(F.max(F.struct("change_seq", "name", "age", "nationality")).alias("m"))
     expected = sorted((r.id, r.m.name, r.m.age, r.m.nationality, r.m.change_seq) for r in latest.collect())
     assert got == expected
+
+
+def test_versioned_table_compaction(spark, scratch):
+    from tributary.streaming.runtime import VersionedTable
+    table = VersionedTable(f"{scratch}/t", ["client_id"], compact_every=2)
+    versions = [[(1, 10), (2, 20)], [(1, 11)], [(3, 30)], [(2, 21), (3, 31)], [(1, 12)]]
+    for batch_id, rows in enumerate(versions):
+        table.write(spark.createDataFrame(rows, "client_id long, value long"), batch_id)
+        if batch_id == 3:
+            table.write(spark.createDataFrame(rows, "client_id long, value long"), batch_id)
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == [(1, 12), (2, 21), (3, 31)]
+    assert os.path.isdir(f"{scratch}/t-snapshots/upto=3")

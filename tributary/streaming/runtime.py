@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tributary.sources.marks import load_mark, save_mark
+
 
 def read_parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
                         max_files_per_trigger: int | None = None) -> DataFrame:
@@ -54,14 +56,32 @@ class VersionedTable:
 
     ``keys`` identify the unit a version replaces: with ``("client_id",)``
     a version holds the complete row set of each client it mentions.
+
+    Every ``compact_every`` batches the current table is written once as a
+    snapshot and a mark records it, so readers take that snapshot plus only
+    the later versions (pruned by ``batch_id``) and the cost of a read does
+    not grow with the age of the stream.
     """
 
-    def __init__(self, path: str, keys: list[str]):
+    MARK = T.StructType([T.StructField("upto", T.LongType())])
+
+    def __init__(self, path: str, keys: list[str], compact_every: int = 20):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.compact_every = compact_every
+        self.snapshots = f"{self.path}-snapshots"
+        self.marks = f"{self.path}-snapshot-mark"
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            spark = rows.sparkSession
+            mark = load_mark(spark, self.marks)
+            if mark is not None and mark["upto"] >= batch_id:
+                return  # a replayed batch whose snapshot is already saved
+            current = self.read(spark)
+            current.write.mode("overwrite").parquet(f"{self.snapshots}/upto={batch_id}")
+            save_mark(spark, self.marks, self.MARK, (batch_id,))
 
     def versions(self, spark: SparkSession) -> DataFrame | None:
         try:
@@ -74,6 +94,12 @@ class VersionedTable:
         all_rows = self.versions(spark)
         if all_rows is None:
             return None
+        mark = load_mark(spark, self.marks)
+        if mark is not None:
+            upto = mark["upto"]
+            snapshot = (spark.read.parquet(f"{self.snapshots}/upto={upto}")
+                        .withColumn("batch_id", F.lit(upto).cast(all_rows.schema["batch_id"].dataType)))
+            all_rows = snapshot.unionByName(all_rows.where(F.col("batch_id") > upto))
         latest = all_rows.groupBy(*self.keys).agg(F.max("batch_id").alias("batch_id"))
         return all_rows.join(latest, self.keys + ["batch_id"], "left_semi").drop("batch_id")
 
