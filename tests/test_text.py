@@ -121,3 +121,15 @@ def test_frequent_and_distinct_tokens(spark, medium_dir):
     assert all(abs(e - exact[t]) <= 0.0005 * n for t, e in est.items())
     d = jobs.approx_distinct_tokens_job(spark, medium_dir).first().est_distinct
     assert abs(d - len(exact)) <= 0.05 * len(exact)
+
+
+def test_text_files_round_trip(spark, scratch):
+    from tributary.sources.text import read_lines_back, read_text_files, write_lines
+    # Made-up lines: blank, leading spaces, tabs and non-ASCII text.
+    lines = ["first line", "", "  leading", "tab\tinside", "ünïcode ½"]
+    folder = os.path.join(scratch, "in")
+    write_lines(spark.createDataFrame([(t,) for t in lines], "line string"), "line", folder, single_file=True)
+    got = read_text_files(spark, folder)
+    assert sorted(r.line for r in got.collect()) == sorted(lines)
+    assert {r.path.rsplit("/", 1)[-1].startswith("part-") for r in got.collect()} == {True}
+    assert sorted(r.line for r in read_lines_back(spark, folder, "line").collect()) == sorted(lines)
