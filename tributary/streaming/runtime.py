@@ -71,17 +71,28 @@ class VersionedTable:
         self.compact_every = compact_every
         self.snapshots = f"{self.path}-snapshots"
         self.marks = f"{self.path}-snapshot-mark"
+        self._upto: int | None = None
+        self._mark_loaded = False
+
+    def _snapshot_upto(self, spark: SparkSession) -> int | None:
+        """The batch the latest snapshot covers; read once, then kept up to date by ``write``."""
+        if not self._mark_loaded:
+            mark = load_mark(spark, self.marks)
+            self._upto = mark["upto"] if mark is not None else None
+            self._mark_loaded = True
+        return self._upto
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             spark = rows.sparkSession
-            mark = load_mark(spark, self.marks)
-            if mark is not None and mark["upto"] >= batch_id:
+            upto = self._snapshot_upto(spark)
+            if upto is not None and upto >= batch_id:
                 return  # a replayed batch whose snapshot is already saved
             current = self.read(spark)
             current.write.mode("overwrite").parquet(f"{self.snapshots}/upto={batch_id}")
             save_mark(spark, self.marks, self.MARK, (batch_id,))
+            self._upto = batch_id
 
     def versions(self, spark: SparkSession) -> DataFrame | None:
         try:
@@ -94,9 +105,8 @@ class VersionedTable:
         all_rows = self.versions(spark)
         if all_rows is None:
             return None
-        mark = load_mark(spark, self.marks)
-        if mark is not None:
-            upto = mark["upto"]
+        upto = self._snapshot_upto(spark)
+        if upto is not None:
             snapshot = (spark.read.parquet(f"{self.snapshots}/upto={upto}")
                         .withColumn("batch_id", F.lit(upto).cast(all_rows.schema["batch_id"].dataType)))
             all_rows = snapshot.unionByName(all_rows.where(F.col("batch_id") > upto))
