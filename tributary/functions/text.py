@@ -54,5 +54,6 @@ def non_empty(tokens: Column) -> Column:
 
 
 def is_number(token: Column | str) -> Column:
+    """True for a token that is a number (see ``NUMBER``)."""
     token = F.col(token) if isinstance(token, str) else token
     return token.rlike(NUMBER)

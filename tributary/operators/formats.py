@@ -199,6 +199,7 @@ _CONNECT_LOGICAL = {
 
 
 def connect_schema(schema: T.StructType, name: str) -> dict:
+    """The self-describing schema part for a table schema."""
     fields = []
     for f in schema.fields:
         kind = type(f.dataType)

@@ -37,6 +37,7 @@ def as_text(log: DataFrame) -> DataFrame:
 
 
 def topic_scan(log: DataFrame, topics: list[str] | None = None) -> DataFrame:
+    """Distinct records of the listed topics with text keys and values and their metadata."""
     return (as_text(distinct_records(select_topics(log, topics)))
             .select("topic", "partition", "offset", "timestamp", "key", "value"))
 
@@ -53,6 +54,7 @@ def route_target(value: str = "value"):
 
 
 def route(log: DataFrame) -> DataFrame:
+    """Each distinct record with the topic its value's format belongs in."""
     return (distinct_records(log, ["key", "value"])
             .select("topic", "partition", "offset", route_target().alias("target"), "key", "value"))
 

@@ -26,10 +26,12 @@ DAYS_COLUMNS = ["client_id", "order_id", "placed_date", "delivered_date"]
 
 
 def read_order_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed order feed under the declared record schema."""
     return read_table(spark, tables_dir, "order_feed", ORDER_RECORD)
 
 
 def valid_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct valid order records of the feed."""
     return ops.valid_records(read_order_feed(spark, tables_dir))
 
 

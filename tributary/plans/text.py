@@ -16,10 +16,12 @@ from tributary.sources.text import read_line_table, read_lines_back, write_lines
 
 
 def articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article line table."""
     return read_line_table(spark, tables_dir, "article_lines")
 
 
 def stop_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of the stop-word file, split at single delimiters."""
     return ops.tokenize(read_line_table(spark, tables_dir, "stop_words"), "delimiters")
 
 
@@ -29,51 +31,63 @@ def text_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_whitespace_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line's tokens split at runs of whitespace, with their positions."""
     return ops.tokenize(articles(spark, tables_dir), "whitespace")
 
 
 def split_digit_boundary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line's tokens split at separator runs and digit / non-digit boundaries."""
     return ops.tokenize(articles(spark, tables_dir), "digit_boundary")
 
 
 def split_delimiters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line's tokens split at each single whitespace, comma or semicolon; empty tokens kept."""
     return ops.tokenize(articles(spark, tables_dir), "delimiters")
 
 
 def token_match_job(spark: SparkSession, tables_dir: str, word: str = "master") -> DataFrame:
+    """Whitespace tokens exactly equal to ``word`` (case and punctuation count), with positions."""
     return ops.token_match(articles(spark, tables_dir), word)
 
 
 def numeric_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens that are numbers after splitting at separators and digit boundaries."""
     return ops.numeric_tokens(articles(spark, tables_dir))
 
 
 def word_occurrences_job(spark: SparkSession, tables_dir: str, word: str = "master") -> DataFrame:
+    """One row: ``word`` and how often it occurs as a whole whitespace token."""
     return ops.word_occurrences(articles(spark, tables_dir), word)
 
 
 def distinct_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct tokens of the stop-word file, the empty token included."""
     return ops.distinct_words(read_line_table(spark, tables_dir, "stop_words"))
 
 
 def remove_stopwords_job(spark: SparkSession, tables_dir: str, drop_empty: bool = False) -> DataFrame:
+    """Article tokens not in the stop list, repeats and positions kept."""
     tokens = ops.tokenize(articles(spark, tables_dir), "delimiters")
     return ops.remove_stopwords(tokens, stop_list(spark, tables_dir), drop_empty)
 
 
 def token_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of every distinct non-empty whitespace token."""
     return ops.token_histogram(articles(spark, tables_dir))
 
 
 def file_token_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file: lines, non-empty whitespace tokens and distinct tokens."""
     return ops.file_token_counts(articles(spark, tables_dir))
 
 
 def approx_distinct_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct non-empty whitespace tokens (HyperLogLog++)."""
     return ops.approx_distinct_tokens(articles(spark, tables_dir))
 
 
 def approx_frequent_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequent whitespace tokens with bounded-memory count estimates."""
     return ops.approx_frequent_tokens(articles(spark, tables_dir))
 
 

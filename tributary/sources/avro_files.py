@@ -20,6 +20,7 @@ def write_avro(df: DataFrame, path: str, schema_text: str | None = None) -> None
 
 
 def read_avro(spark: SparkSession, path: str, schema_text: str | None = None) -> DataFrame:
+    """Read Avro files, optionally under a reader schema."""
     reader = spark.read.format(AVRO_FORMAT)
     if schema_text:
         reader = reader.option("avroSchema", schema_text)

@@ -36,4 +36,5 @@ def write_lines(df: DataFrame, column: str, path: str, single_file: bool = False
 
 
 def read_lines_back(spark: SparkSession, path: str, column: str) -> DataFrame:
+    """Text files as one column of lines."""
     return spark.read.text(path).select(F.col("value").alias(column))

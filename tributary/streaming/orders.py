@@ -37,6 +37,7 @@ def land_orders(records: DataFrame, out: str, checkpoint: str, trigger: dict | N
 
 
 def read_landed(spark: SparkSession, out: str) -> DataFrame:
+    """The clean records landed so far."""
     return spark.read.parquet(f"{out}/clean").drop("batch_id")
 
 
@@ -48,14 +49,17 @@ def running_counts(records: DataFrame) -> DataFrame:
 
 
 def counts_table(out: str) -> VersionedTable:
+    """The running product counts, per client and product."""
     return VersionedTable(f"{out}/product_counts", ["client_id", "product_id"])
 
 
 def top_table(out: str) -> VersionedTable:
+    """The running top products, one version per changed client."""
     return VersionedTable(f"{out}/top_products", ["client_id"])
 
 
 def extremes_table(out: str) -> VersionedTable:
+    """The running longest and shortest delivery per client."""
     return VersionedTable(f"{out}/extremes", ["client_id"])
 
 

@@ -12,6 +12,7 @@ from tributary.streaming.runtime import VersionedTable, batch_writer, start
 
 
 def occurrences_table(out: str) -> VersionedTable:
+    """The running count of the word."""
     return VersionedTable(f"{out}/occurrences", ["word"])
 
 
@@ -27,6 +28,7 @@ def start_word_occurrences(lines: DataFrame, word: str, out: str, checkpoint: st
 
 
 def read_occurrences(spark, out: str, word: str) -> DataFrame:
+    """The current count of ``word``; 0 before any line mentions it."""
     current = occurrences_table(out).read(spark)
     base = spark.createDataFrame([(word,)], "word string")
     if current is None:
