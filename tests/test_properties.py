@@ -3,6 +3,8 @@ and results that do not depend on how the input is partitioned."""
 
 from __future__ import annotations
 
+import json
+
 import re
 
 from hypothesis import HealthCheck, given, settings
@@ -69,3 +71,38 @@ def test_order_avro_round_trip(order_id, items, day):
               "products": [{"product_id": p, "name": n, "price": x} for p, n, x in items],
               "placed_date": date, "delivered_date": date, "total_price": 0.5}
     assert compile_decoder(ORDER_AVRO_SCHEMA)(compile_encoder(ORDER_AVRO_SCHEMA)(record)) == record
+
+
+# Pieces of JSON-like text, so random strings are often nearly valid.
+JSON_PIECES = ["{", "}", "[", "]", '"a"', '"b"', '"]"', ":", ",", "1", "-2", "0.5", "true", "null",
+               " ", "\n", "x", '"']
+json_texts = st.lists(st.lists(st.sampled_from(JSON_PIECES), max_size=10).map("".join), min_size=1, max_size=40)
+
+
+def _no_duplicates(pairs):
+    keys = [k for k, _ in pairs]
+    if len(keys) != len(set(keys)):
+        raise ValueError("duplicate member")
+    return dict(pairs)
+
+
+def _no_constants(name):
+    raise ValueError(f"{name} is not JSON")
+
+
+def _one_json_value(text):
+    """Python's strict reading: one JSON value, no duplicate members, no NaN."""
+    try:
+        json.loads(text, object_pairs_hook=_no_duplicates, parse_constant=_no_constants)
+        return True
+    except ValueError:
+        return False
+
+
+@SETTINGS
+@given(json_texts)
+def test_single_json_value_check_matches_python(spark, texts):
+    from tributary.functions.json import parse_json_value
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.ok for r in df.select(parse_json_value("t").isNotNull().alias("ok")).collect()]
+    assert got == [_one_json_value(t) for t in texts]
