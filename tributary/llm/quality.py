@@ -121,6 +121,20 @@ def quality_scores(documents: DataFrame, weights: np.ndarray) -> DataFrame:
     return texts.mapInArrow(partial(score, model=model), "doc_id long, score double")
 
 
+def keep_good(batches: Iterator[pa.RecordBatch], model: Broadcast, threshold: float) -> Iterator[pa.RecordBatch]:
+    """The rows whose texts score at least the threshold, with all their columns."""
+    for batch in slices(batches):
+        scored = next(score(iter([pa.RecordBatch.from_arrays([pa.nulls(batch.num_rows, pa.int64()), batch.column("text")],
+                                                             ["doc_id", "text"])]), model))
+        yield batch.filter(pa.array(scored.column("score").to_numpy() >= threshold))
+
+
+def good_documents(documents: DataFrame, weights: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that score at least the threshold, with all columns as they are."""
+    model = documents.sparkSession.sparkContext.broadcast(weights)
+    return documents.mapInArrow(partial(keep_good, model=model, threshold=threshold), documents.schema)
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document is kept from training: a fifth of all, by a checksum of the id."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 5 == 0

@@ -45,7 +45,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, starts - starts[0]
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base modulo 2**64 and of its inverse."""
     if not _powers or len(_powers[0]) < n:
         _powers.clear()
@@ -73,7 +73,7 @@ def span_hashes(raw: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndar
         begin = first[at]
         to = max(at + 1, int(np.searchsorted(last, begin + BLOCK, "right")))
         block = raw[begin : last[to - 1]]
-        up, down = _power_tables(len(block) + 1)
+        up, down = power_tables(len(block) + 1)
         sums = np.zeros(len(block) + 1, np.uint64)
         np.cumsum((block.astype(np.uint64) + np.uint64(1)) * up[: len(block)], out=sums[1:])
         a, b = first[at:to] - begin, last[at:to] - begin
