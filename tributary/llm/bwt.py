@@ -1,9 +1,9 @@
 """Find equal substrings in many short strings by merging Burrows-Wheeler transforms.
 
 Each shard of strings is sorted on its own. The transforms are then merged by
-refining their interleaving: a round reads the symbols before all suffixes in
-the present order and deals the suffixes out by them, which sorts by one more
-symbol. After n rounds, suffixes in the same interval share their first n
+refining their interleaving: a round reads the few symbols before all suffixes
+in the present order and deals the suffixes out by them, which sorts by as many
+symbols more. In the end, suffixes in the same interval share their first
 symbols, and no suffix was compared or sorted again.
 """
 
@@ -12,28 +12,27 @@ from __future__ import annotations
 import numpy as np
 
 #: Symbols in one shard.
-SHARD = 1 << 16
+SHARD = 1 << 14
 
 
-def sorted_suffixes(symbols: np.ndarray, left: np.ndarray) -> np.ndarray:
-    """Suffixes of a shard's strings in order; ``left`` counts the symbols up to each string's end mark.
+def sorted_suffixes(codes: np.ndarray, left: np.ndarray, length: int) -> np.ndarray:
+    """Suffixes of a shard's strings in order.
 
-    Prefixes double in length each round. End marks are 0 and are in the order
-    of their strings.
+    ``codes`` ranks suffixes by their first ``length`` symbols, and ``left``
+    counts the symbols up to each string's end mark. The sorted length doubles
+    each round; suffixes that are equal to their ends are in the order of their
+    strings.
     """
-    ends = np.flatnonzero(symbols == 0)
-    rank = symbols.astype(np.int64) + len(ends)
-    rank[ends] = np.arange(len(ends))
-    length = 1
+    rank = codes.astype(np.int64)
     while True:
-        beyond = np.minimum(np.arange(len(symbols)) + length, len(symbols) - 1)
-        key = rank * (len(symbols) + 257) + np.where(left >= length, rank[beyond], 0)
-        order = np.argsort(key, kind="stable")
-        new = np.zeros(len(symbols), np.int64)
-        new[1:] = np.cumsum(key[order[1:]] != key[order[:-1]])
+        beyond = np.minimum(np.arange(len(codes)) + length, len(codes) - 1)
+        order = np.argsort(rank * (len(codes) + 1 + int(rank.max())) + np.where(left >= length, rank[beyond] + 1, 0), kind="stable")
+        key = np.stack([rank, np.where(left >= length, rank[beyond] + 1, 0)])[:, order]
+        new = np.zeros(len(codes), np.int64)
+        new[1:] = np.cumsum((key[:, 1:] != key[:, :-1]).any(axis=0))
         rank[order] = new
         length *= 2
-        if length > left.max() + 1 or new[-1] == len(symbols) - 1:
+        if length > left.max() or new[-1] == len(codes) - 1:
             return order
 
 
@@ -48,27 +47,38 @@ def equal_substrings(strings: list[bytes], size: int) -> tuple[np.ndarray, np.nd
     symbols[text] = np.frombuffer(b"".join(strings), np.uint8).astype(np.int16) + 1
     left = np.repeat(ends, lengths) - np.arange(len(symbols))
 
-    # every shard's suffixes in order, and the transform: the symbol before each
+    # each suffix's first few symbols, as one number; a suffix that ends among them has its mark there
+    step = next(n for n in (4, 3, 2, 1) if size % n == 0)
+    grams = np.zeros(len(symbols), np.int64)
+    for j in range(step):
+        grams = grams * 257 + np.where(left >= j, symbols[np.minimum(np.arange(len(symbols)) + j, len(symbols) - 1)], 0)
+    codes = np.unique(grams, return_inverse=True)[1]
+    codes = codes.astype(np.uint16 if codes.max() < 1 << 16 else np.int32)
+
+    # every shard's suffixes in order, and the transform: the symbols before each, or its string's last ones
     cuts = np.unique(np.append(begin[np.searchsorted(begin, np.arange(0, begin[-1], SHARD))], begin[-1]))
-    suffixes = np.concatenate([a + sorted_suffixes(symbols[a:b], left[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
-    before = symbols[suffixes - 1]
-    before[np.isin(suffixes, begin[:-1])] = 0
-    shard = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts)).astype(np.uint16)
+    suffixes = np.concatenate([a + sorted_suffixes(codes[a:b], left[a:b], step)
+                               for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
+    first = np.repeat(begin[:-1], lengths)[suffixes]
+    before = codes[first + (suffixes - first - step) % np.repeat(lengths, lengths)[suffixes]]
+    shard = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts)).astype(np.uint8 if len(cuts) < 256 else np.uint16)
 
-    marks = len(strings)
-    merged, interval = shard.copy(), np.zeros(len(shard), np.int64)
-    mark_shards = shard[np.flatnonzero(symbols[suffixes] == 0)]
-    for _ in range(size):
-        place = np.argsort(merged, kind="stable")
+    # short suffixes have the same places in every round: by their symbols, then by shard
+    short = left[suffixes] < step
+    ending = np.zeros(int(codes.max()) + 1, bool)
+    ending[codes[suffixes[short]]] = True
+    last_shards = shard[short][np.lexsort((shard[short], codes[suffixes[short]]))]
+    merged, interval = shard.copy(), np.zeros(len(shard), np.int32)
+    for _ in range(size // step):
         read = np.empty_like(before)
-        read[place] = before
+        read[np.argsort(merged, kind="stable")] = before
         order = np.argsort(read, kind="stable")
         read, interval, merged = read[order], interval[order], merged[order]
-        new = np.zeros(len(order), bool)
-        new[1:] = (read[1:] != read[:-1]) | (interval[1:] != interval[:-1])
-        new[:marks] = True
-        merged[:marks] = mark_shards
-        interval = np.cumsum(new)
+        fixed = ending[read]
+        new = fixed.copy()
+        new[1:] |= (read[1:] != read[:-1]) | (interval[1:] != interval[:-1])
+        merged[fixed] = last_shards
+        interval = np.cumsum(new, dtype=np.int32)
     found = np.empty_like(suffixes)
     found[np.argsort(merged, kind="stable")] = suffixes
     whole = left[found] >= size

@@ -23,7 +23,7 @@ from tributary.llm.common import slices, whole_text
 from tributary.llm.words import mix, power_tables, span_hashes, text_bytes
 from tributary.sources.tables import read_table
 
-SIZE, ANCHOR = 100, 16
+SIZE, ANCHOR = 100, 32
 #: Stands for a null doc_id while documents are put in order; it comes first.
 NO_ID = -(1 << 63)
 #: Bytes of different stretches whose transforms are merged at once, or one anchor's stretches if they are longer.
