@@ -239,6 +239,8 @@ def learned_spans(texts: pa.Array) -> dict[int, list[tuple[int, int, int]]]:
     first, last, features, plain = word_features(raw, starts)
     labels = word_labels(features, plain)
     marked = np.flatnonzero(labels)
+    if not len(marked):
+        return {}
     owner = np.searchsorted(starts, first[marked], "right") - 1
     new = np.ones(len(marked), bool)
     new[1:] = (np.diff(marked) > 1) | (np.diff(labels[marked]) != 0) | (np.diff(owner) != 0)
