@@ -9,8 +9,10 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import types as T
+
 from tests.oracle import assert_same_bag
-from tributary.functions.avro import BodyError, compile_decoder, compile_encoder, registry_header
+from tributary.functions.avro import BodyError, avro_decoder, compile_decoder, compile_encoder, registry_header
 from tributary.operators import formats as ops
 from tributary.plans import formats as jobs
 from tributary.schemas import CLUB_LATEST, PLAYER_AVRO_SCHEMA, PLAYER_LATEST
@@ -221,3 +223,25 @@ def test_order_export_round_trip(spark, small_dir):
         e = expected[r.order_id]
         assert r.key == str(r.order_id) and r.client_id == e[1] and r.placed_date == e[3]
         assert [tuple(p) for p in r.products] == [(p["product_id"], p["name"], p["price"]) for p in e[2]]
+
+
+def test_envelope_with_a_null_key_is_rejected(spark):
+    body = '{"key": null, "value": {"type": "JSON", "data": 1}}'
+    requests = spark.createDataFrame([("r", "t", body)], "request_id string, topic string, body string")
+    assert ops.parse_envelopes(requests).first().error is not None
+
+
+def test_large_ids_stay_exact_beside_a_bad_body(spark):
+    schema = '{"type": "record", "name": "P", "fields": [{"name": "id", "type": "long"}]}'
+    number, body = (1 << 60) + 1, bytearray()
+    rest = number << 1
+    while rest > 127:
+        body.append(rest & 127 | 128)
+        rest >>= 7
+    body.append(rest)
+    too_long = bytes([255] * 9 + [127])
+    rows = spark.createDataFrame([(schema, bytes(body)), (schema, b""), (schema, too_long)], "s string, b binary").coalesce(1)
+    decode = avro_decoder(T.StructType([T.StructField("id", T.LongType())]))
+    found = rows.select(decode("s", "b").alias("d")).select("d.*").collect()
+    assert [r.id for r in found] == [number, None, None]
+    assert [r.body_error is None for r in found] == [True, False, False]

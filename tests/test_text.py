@@ -133,3 +133,10 @@ def test_text_files_round_trip(spark, scratch):
     assert sorted(r.line for r in got.collect()) == sorted(lines)
     assert {r.path.rsplit("/", 1)[-1].startswith("part-") for r in got.collect()} == {True}
     assert sorted(r.line for r in read_lines_back(spark, folder, "line").collect()) == sorted(lines)
+
+
+@pytest.mark.parametrize("mode", ["whitespace", "digit_boundary", "delimiters"])
+def test_long_runs_of_blanks_cost_no_more_than_text(spark, mode):
+    line = "a" + " " * 1_000_000 + "b" + " " * 1000
+    tokens = spark.createDataFrame([(line,)], "line string").select(F.explode(split_line("line", mode)).alias("t"))
+    assert [r.t for r in tokens.where("t <> ''").collect()] == ["a", "b"]

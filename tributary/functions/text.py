@@ -23,9 +23,9 @@ WHITESPACE_RUN = r"\s+"
 SEPARATOR_RUN_OR_DIGIT_BOUNDARY = r"[\s,;]+|(?<=\D)(?=\d)|(?<=\d)(?=\D)"
 SINGLE_DELIMITER = r"[\s,;]"
 
-# Trailing separators removed before splitting (\z: the very end of the text).
-TRAILING_WHITESPACE = r"\s+\z"
-TRAILING_DELIMITERS = r"[\s,;]+\z"
+# Trailing separators removed before splitting, character by character, so long runs of them cost no more than text.
+TRAILING_WHITESPACE = " \t\n\v\f\r"
+TRAILING_DELIMITERS = TRAILING_WHITESPACE + ",;"
 
 # A token that parses as a number: a run of ASCII digits, or NaN / Infinity
 # spelled exactly, optionally signed.
@@ -42,7 +42,7 @@ def split_line(line: Column | str, mode: str = "whitespace") -> Column:
     """The tokens of a line as an array, in order, empty tokens included."""
     pattern, trailing = MODES[mode]
     line = F.col(line) if isinstance(line, str) else line
-    stripped = F.regexp_replace(line, trailing, "")
+    stripped = F.rtrim(line, F.lit(trailing))
     return (F.when(line == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, pattern, -1)))

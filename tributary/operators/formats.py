@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from tributary.functions import json as js
 from tributary.functions.avro import avro_decoder, encode_column
-from tributary.operators.joins import broadcast_if_small
 
 NOT_JSON = "not json"
 NOT_OBJECT = "not an object"
@@ -111,8 +110,8 @@ def resolve_schemas(records: DataFrame, registry: DataFrame) -> DataFrame:
     raw_id = F.conv(F.hex(F.substring(v, 2, 4)), 16, 10).cast("long")
     signed = F.when(raw_id >= 2 ** 31, raw_id - 2 ** 32).otherwise(raw_id).cast("int")
     with_id = records.withColumn("schema_id", F.when(v.isNotNull() & framed, signed))
-    schemas = broadcast_if_small(registry.select(
-        F.col("schema_id").alias("__sid"), "subject", "version", F.col("schema").alias("writer_schema")))
+    schemas = registry.select(
+        F.col("schema_id").alias("__sid"), "subject", "version", F.col("schema").alias("writer_schema"))
     joined = with_id.join(schemas, with_id["schema_id"] == schemas["__sid"], "left").drop("__sid")
     error = (F.when(v.isNull(), F.lit(NULL_VALUE))
              .when(F.col("schema_id").isNull(), F.lit(NOT_FRAMED))
@@ -151,12 +150,13 @@ def parse_envelopes(requests: DataFrame) -> DataFrame:
     """``{key: {type, data}, value: {type, data}}`` bodies into keyed JSON text.
 
     ``key`` and ``value`` are the JSON texts of the data members; a JSON
-    string keeps its quotes. The key part is optional.
+    string keeps its quotes. The key part is optional, but
+    must be such an object if it is there.
     """
     v = js.parse_json_value("body")
     val = js.member(v, "value")
     key = js.member(v, "key")
-    has_key = ~js.is_absent_or_null(key)
+    has_key = key.isNotNull()
 
     def envelope_ok(part):
         return js.is_object(part) & js.member(part, "data").isNotNull()

@@ -80,16 +80,16 @@ def valid_records(records: DataFrame, distinct: bool = True, columns: list[str]
     return distinct_records(valid, columns) if distinct else valid
 
 
-def valid_elements(records: DataFrame) -> DataFrame:
+def valid_elements(records: DataFrame, replays: bool = True) -> DataFrame:
     """Product elements of valid records, one row per (record id, pos).
 
     Replays are removed on the exploded, fixed-width rows, which keeps the
     de-duplication in a hash aggregate instead of sorting whole records.
+    Without ``replays``, the records are known to be distinct already.
     """
-    return (records.where(is_valid())
-            .select(*RECORD_ID, "client_id", "order_id",
-                    F.posexplode("products.product_id").alias("pos", "product_id"))
-            .dropDuplicates(RECORD_ID + ["pos"]))
+    elements = records.where(is_valid()).select(
+        *RECORD_ID, "client_id", "order_id", F.posexplode("products.product_id").alias("pos", "product_id"))
+    return elements.dropDuplicates(RECORD_ID + ["pos"]) if replays else elements
 
 
 def quarantine(records: DataFrame) -> DataFrame:

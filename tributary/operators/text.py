@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.text import is_number, non_empty, split_line
-from tributary.operators.joins import broadcast_if_small
 from tributary.operators.sketches import frequent_items
 
 LINE_ID = ["path", "line_no"]
@@ -55,10 +54,10 @@ def distinct_words(lines: DataFrame) -> DataFrame:
 def remove_stopwords(tokens: DataFrame, stop_tokens: DataFrame, drop_empty: bool = False) -> DataFrame:
     """Tokens not in the stop list, repeats and positions kept (an anti-join).
 
-    The distinct stop list is broadcast when its counted size allows, so the
-    token side is never shuffled; otherwise both sides are shuffled.
+    Spark broadcasts the distinct stop list while its size in bytes allows it,
+    and shuffles both sides otherwise.
     """
-    stop = broadcast_if_small(stop_tokens.select("token").distinct())
+    stop = stop_tokens.select("token").distinct()
     kept = tokens.join(stop, "token", "left_anti")
     if drop_empty:
         kept = kept.where(F.col("token") != "")

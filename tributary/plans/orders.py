@@ -124,7 +124,7 @@ def order_analytics_batch_job(spark: SparkSession, tables_dir: str, out_dir: str
     clean = spark.read.schema(ORDER_RECORD).parquet(f"{out}/clean")
     ops.delivery_time(clean).write.mode("overwrite").parquet(f"{out}/delivery_days")
     ops.delivery_extremes(clean).write.mode("overwrite").parquet(f"{out}/extremes")
-    ops.product_counts(ops.valid_elements(clean)).write.mode("overwrite").parquet(f"{out}/product_counts")
+    ops.product_counts(ops.valid_elements(clean, replays=False)).write.mode("overwrite").parquet(f"{out}/product_counts")
     counts = spark.read.parquet(f"{out}/product_counts")
     ops.top_products(counts, k).write.mode("overwrite").parquet(f"{out}/top_products")
     return spark.read.parquet(f"{out}/top_products")
@@ -142,7 +142,7 @@ def client_order_watch_job(spark: SparkSession, tables_dir: str, client_id: int
     mine = spark.read.parquet(f"{out}/orders")
     ops.order_log_lines(mine).write.mode("overwrite").text(f"{out}/log")
     ops.delivery_extremes(mine).write.mode("overwrite").parquet(f"{out}/extremes")
-    ops.top_products(ops.product_counts(ops.valid_elements(mine)), k).write.mode("overwrite").parquet(f"{out}/top_products")
+    ops.top_products(ops.product_counts(ops.valid_elements(mine, replays=False)), k).write.mode("overwrite").parquet(f"{out}/top_products")
     return mine.select("rec_partition", "rec_offset", "order_id", "placed_date", "delivered_date",
                        "delivery_days")
 
