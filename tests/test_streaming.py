@@ -135,3 +135,14 @@ def test_versioned_table_compaction(spark, scratch):
             table.write(spark.createDataFrame(rows, "client_id long, value long"), batch_id)
     assert sorted(tuple(r) for r in table.read(spark).collect()) == [(1, 12), (2, 21), (3, 31)]
     assert os.path.isdir(f"{scratch}/t-snapshots/upto=3")
+
+
+def test_replayed_batch_replaces_its_own_top_products(spark, scratch):
+    table = sorders.top_table(scratch)
+    columns = "client_id long, product_id long, product_count long"
+    sorders.refresh_top(spark, spark.createDataFrame([(1, 10, 3), (2, 10, 1)], columns), table, 5, 0)
+    changed = spark.createDataFrame([(1, 11, 4)], columns)
+    for _ in range(2):  # the second time as after a restart
+        sorders.refresh_top(spark, changed, table, 5, 1)
+        found = {(r.client_id, r.product_id, r.product_count) for r in table.read(spark).collect()}
+        assert found == {(1, 11, 4), (1, 10, 3), (2, 10, 1)}

@@ -72,7 +72,7 @@ def refresh_top(spark: SparkSession, changed: DataFrame, table: VersionedTable,
     """
     clients = changed.select("client_id").distinct()
     candidates = changed.select("client_id", "product_id", "product_count")
-    previous = table.read(spark)
+    previous = table.read(spark, before=batch_id)
     if previous is not None:
         kept = previous.join(clients, "client_id", "left_semi").select(*candidates.columns)
         candidates = candidates.unionByName(kept)

@@ -100,11 +100,17 @@ class VersionedTable:
         except AnalysisException:
             return None
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        """The latest version of every key; None before the first batch."""
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """The latest version of every key; None before the first batch.
+
+        With ``before``, versions from that batch on are left out, so a
+        replayed batch doesn't read the version that it replaces.
+        """
         all_rows = self.versions(spark)
         if all_rows is None:
             return None
+        if before is not None:
+            all_rows = all_rows.where(F.col("batch_id") < before)
         upto = self._snapshot_upto(spark)
         if upto is not None:
             snapshot = (spark.read.parquet(f"{self.snapshots}/upto={upto}")
