@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tributary.functions import json as js
 from tributary.functions.avro import avro_decoder, encode_column
+from tributary.schemas import ORDER, ORDER_AVRO_SCHEMA
 
 NOT_JSON = "not json"
 NOT_OBJECT = "not an object"
@@ -186,6 +187,21 @@ def json_records(df: DataFrame, key_col: str, value_cols: list[str]) -> DataFram
     return df.select(F.col(key_col).cast("string").alias("key"), value.alias("value"))
 
 
+def load_json_rows(records: DataFrame, schema: T.StructType, key: str) -> DataFrame:
+    """JSON object values as typed rows: the schema's fields, ``error`` and the raw ``value``.
+
+    Every field must be readable as its type; only the key must be there.
+    """
+    bad = "_unreadable"
+    read = T.StructType([T.StructField(f.name, f.dataType) for f in schema.fields] + [T.StructField(bad, T.StringType())])
+    parsed = records.select("value", F.from_json(js.strict_utf8_text("value"), read,
+                                                 {"columnNameOfCorruptRecord": bad}).alias("r"))
+    error = (F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
+             .when(F.col("r").isNull() | F.col(f"r.{bad}").isNotNull(), F.lit(WRONG_TYPE))
+             .when(F.col(f"r.{key}").isNull(), F.lit(MISSING_FIELD)))
+    return parsed.select(*[F.col(f"r.{f.name}").alias(f.name) for f in schema.fields], error.alias("error"), "value")
+
+
 # Field types of self-describing JSON records (Kafka Connect's JSON converter).
 _CONNECT_TYPES = {
     T.ByteType: "int8", T.ShortType: "int16", T.IntegerType: "int32", T.LongType: "int64",
@@ -233,3 +249,52 @@ def schema_envelope(df: DataFrame, name: str, schema: T.StructType | None = None
         payload.append(c.alias(f.name))
     body = F.to_json(F.struct(*payload), {"ignoreNullFields": "false"})
     return F.concat(F.lit('{"schema":' + schema_json + ',"payload":'), body, F.lit("}"))
+
+
+def envelope_rows(records: DataFrame, schema: T.StructType) -> DataFrame:
+    """The table rows in self-describing JSON records; times come back in whole milliseconds."""
+    def travels_as(kind):
+        return {T.TimestampType: T.LongType(), T.DateType: T.IntegerType()}.get(type(kind), kind)
+
+    payload = T.StructType([T.StructField(f.name, travels_as(f.dataType)) for f in schema.fields])
+    parsed = records.select("topic", F.from_json(F.col("value").cast("string"), T.StructType(
+        [T.StructField("payload", payload)]))["payload"].alias("p"))
+    fields = []
+    for f in schema.fields:
+        c = F.col(f"p.{f.name}")
+        if isinstance(f.dataType, T.TimestampType):
+            c = F.timestamp_millis(c)
+        elif isinstance(f.dataType, T.DateType):
+            c = F.date_from_unix_date(c)
+        fields.append(c.alias(f.name))
+    return parsed.select("topic", *fields)
+
+
+def framed_orders(feed: DataFrame, schema_id: int, topic: str = "orders") -> DataFrame:
+    """Landed orders as keyed topic records, each order in Avro under the declared order schema.
+
+    The schema requires every field, so an order lacking one has a null value.
+    """
+    complete = F.forall("products", lambda p: p.isNotNull() & p["product_id"].isNotNull() & p["name"].isNotNull()
+                        & p["price"].isNotNull())
+    for name in ORDER.fieldNames():
+        complete = F.col(name).isNotNull() & complete
+    complete = F.coalesce(complete, F.lit(False))
+
+    def as_records(rows, value):
+        return rows.select(F.col("rec_key").cast("binary").alias("key"), value.alias("value"), F.lit(topic).alias("topic"),
+                           F.col("rec_partition").alias("partition"), F.col("rec_offset").alias("offset"),
+                           F.col("rec_ts").alias("timestamp"))
+
+    good = feed.where(complete)
+    framed = as_records(good, encode_framed(good, ORDER.fieldNames(), ORDER_AVRO_SCHEMA, schema_id))
+    return framed.unionByName(as_records(feed.where(~complete), F.lit(None).cast("binary")))
+
+
+def order_records(records: DataFrame, registry: DataFrame) -> DataFrame:
+    """Framed Avro orders decoded into order records, with ``error`` and, for rejects, the raw ``value``."""
+    decoded = decode_framed(records, registry, ORDER)
+    return decoded.select(
+        *ORDER.fieldNames(), F.col("key").cast("string").alias("rec_key"), F.col("partition").alias("rec_partition"),
+        F.col("offset").alias("rec_offset"), F.col("timestamp").alias("rec_ts"), "error",
+        F.when(F.col("error").isNotNull(), F.col("value")).alias("value"))

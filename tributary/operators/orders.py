@@ -183,6 +183,32 @@ def product_popularity(elements: DataFrame) -> DataFrame:
                  F.countDistinct("client_id").alias("client_count")))
 
 
+def products_ordered_together(valid: DataFrame, k: int = 5) -> DataFrame:
+    """For every product, the ``k`` products found most often in the same order.
+
+    A re-sent order counts once: its records meet as distinct product sets, of
+    which there is normally one, and a pair found in an earlier set of the
+    order is left out. The pairs of an order then need no shuffle of their own
+    before they are counted, and counting folds them on the map side.
+    """
+    baskets = (valid.select("order_id", F.array_sort(F.array_distinct("products.product_id")).alias("basket"))
+               .where(F.size("basket") > 1)
+               .groupBy("order_id").agg(F.collect_set("basket").alias("baskets")))
+    seen = F.exists(F.slice("baskets", 1, F.col("nth")),
+                    lambda b: F.array_contains(b, F.col("one")) & F.array_contains(b, F.col("other")))
+    pairs = (baskets.select("baskets", F.posexplode("baskets").alias("nth", "basket"))
+             .select("baskets", "nth", "basket", F.posexplode("basket").alias("at", "one"))
+             .select("baskets", "nth", "one",
+                     F.explode(F.slice("basket", F.col("at") + 2, F.size("basket"))).alias("other"))
+             .where(~seen)
+             .groupBy("one", "other").agg(F.count(F.lit(1)).alias("order_count")))
+    both = pairs.select("order_count", F.explode(F.array(
+        F.struct(F.col("one").alias("product_id"), F.col("other").alias("partner_id")),
+        F.struct(F.col("other").alias("product_id"), F.col("one").alias("partner_id")))).alias("p"))
+    return rank_top(both.select("p.product_id", "p.partner_id", "order_count"), k,
+                    group="product_id", item="partner_id", count="order_count")
+
+
 def approx_distinct_products(valid: DataFrame) -> DataFrame:
     """Distinct products per client, counted exactly in two hash aggregations.
 

@@ -7,11 +7,11 @@ array where they can, so no row per token is materialized.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.text import is_number, non_empty, split_line
-from tributary.operators.sketches import frequent_items
+from tributary.operators.frequent import frequent_items
 
 LINE_ID = ["path", "line_no"]
 
@@ -94,17 +94,30 @@ def approx_distinct_tokens(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
             .agg(F.approx_count_distinct("token", rsd).cast("long").alias("est_distinct")))
 
 
-# Java's \s as an RE2 class: non-empty whitespace tokens are the maximal runs
-# of other characters, whatever the rules for empty tokens.
-WHITESPACE_CLASS_RE2 = r"[ \t\n\x0B\f\r]+"
-
-
 def approx_frequent_tokens(lines: DataFrame, support: float = 0.001,
                            tolerance: float = 0.0005) -> DataFrame:
-    """Frequent non-empty whitespace tokens, counted in bounded memory.
+    """Frequent non-empty whitespace tokens, counted in bounded memory."""
+    tokens = lines.select(F.explode(non_empty(split_line("line", "whitespace"))).alias("token"))
+    return frequent_items(tokens, "token", support, tolerance)
+
+
+def article_keywords(lines: DataFrame, stop_tokens: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` most telling words of every article, stop words left out.
 
-    Lines go to the summarizing tasks whole and are split there, which moves
-    far fewer values out of the JVM than one row per token.
+    A word scores its occurrences in the article times ``ln(A / D)``, where
+    ``A`` counts all articles and ``D`` those that hold the word. Occurrences
+    are folded per (article, word) before anything else, so neither a huge
+    article nor a very common word gathers in one task, and the ranking keeps
+    ``k`` rows per article and task before its shuffle.
     """
-    return frequent_items(lines.select(F.col("line").alias("token")), "token", support, tolerance,
-                          split_pattern=WHITESPACE_CLASS_RE2)
+    words = lines.select("path", F.explode(non_empty(split_line("line", "delimiters"))).alias("word"))
+    stop = stop_tokens.select(F.col("token").alias("word")).distinct()
+    counts = (words.groupBy("path", "word").agg(F.count(F.lit(1)).alias("occurrences"))
+              .join(stop, "word", "left_anti"))
+    holders = counts.groupBy("word").agg(F.count(F.lit(1)).alias("holders"))
+    articles = lines.agg(F.countDistinct("path").alias("articles"))  # a single row
+    score = F.round(F.col("occurrences") * F.log(F.col("articles") / F.col("holders")), 6)
+    best = Window.partitionBy("path").orderBy(F.desc("score"), "word")
+    return (counts.join(holders, "word").crossJoin(articles).withColumn("score", score)
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("path", F.col("rank").cast("long").alias("rank"), "word", "occurrences", "score"))

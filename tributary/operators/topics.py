@@ -118,3 +118,24 @@ def partition_extents(log: DataFrame, chunk: int = OFFSET_CHUNK) -> DataFrame:
             .select(*keys, "records", "min_offset", "max_offset",
                     (F.col("max_offset") - F.col("min_offset") + 1 - F.col("records")).alias("missing"),
                     "first_ts", "last_ts", "late"))
+
+
+def reader_lag(deliveries: DataFrame, log: DataFrame) -> DataFrame:
+    """Per reader and topic partition: last delivered offset, end offset and records still to deliver.
+
+    A reader follows every partition of each topic that it has had a record
+    from. Deliveries meet the log on the whole record identity, which spreads
+    a busy reader or partition over all tasks; what is left has one row per
+    reader and partition.
+    """
+    records = distinct_records(log, TOPIC_RECORD_ID)
+    partitions = (records.groupBy("topic", "partition")
+                  .agg(F.max("offset").alias("end_offset"), F.count(F.lit(1)).alias("records")))
+    delivered = (deliveries.select("reader", *TOPIC_RECORD_ID).distinct()
+                 .join(records.withColumn("stored", F.lit(1)), TOPIC_RECORD_ID, "left")
+                 .groupBy("reader", "topic", "partition")
+                 .agg(F.max("offset").alias("last_offset"), F.count("stored").alias("done")))
+    followed = deliveries.select("reader", "topic").distinct().join(partitions, "topic")
+    return (followed.join(delivered, ["reader", "topic", "partition"], "left")
+            .select("reader", "topic", "partition", "last_offset", "end_offset",
+                    (F.col("records") - F.coalesce("done", F.lit(0))).alias("undelivered")))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators import orders as ops
-from tributary.operators.sketches import frequent_items
+from tributary.operators.frequent import frequent_items
 from tributary.schemas import ORDER_RECORD
 from tributary.session import scratch_path
 from tributary.sources.tables import read_table
@@ -73,6 +73,12 @@ def product_popularity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.product_popularity(ops.valid_elements(read_order_feed(spark, tables_dir)))
 
 
+def products_ordered_together_job(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """For every product, the ``k`` products most often ordered with it."""
+    return ops.products_ordered_together(
+        ops.valid_records(read_order_feed(spark, tables_dir), distinct=False), k)
+
+
 def approx_top_products_job(spark: SparkSession, tables_dir: str,
                             support: float = 0.001, tolerance: float = 0.0005) -> DataFrame:
     """Frequently ordered products with bounded-memory count estimates."""
@@ -291,3 +297,14 @@ SELECT client_id, bucket, count(*) AS records FROM (
     ELSE 'over 90' END AS bucket
   FROM valid) GROUP BY client_id, bucket
 """
+
+PRODUCTS_ORDERED_TOGETHER_SQL = VALID_RECORDS_SQL + """,
+items AS (SELECT DISTINCT rec_partition, rec_offset, order_id, unnest(products).product_id AS product_id FROM valid),
+pairs AS (SELECT DISTINCT a.order_id, a.product_id, b.product_id AS partner_id
+          FROM items a JOIN items b
+            ON a.rec_partition = b.rec_partition AND a.rec_offset = b.rec_offset AND a.product_id <> b.product_id),
+counted AS (SELECT product_id, partner_id, count(*) AS order_count FROM pairs GROUP BY product_id, partner_id)
+SELECT product_id, rank, partner_id, order_count
+FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY order_count DESC, partner_id) AS rank FROM counted)
+WHERE rank <= 5
+"""

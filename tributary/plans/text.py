@@ -91,6 +91,11 @@ def approx_frequent_tokens_job(spark: SparkSession, tables_dir: str) -> DataFram
     return ops.approx_frequent_tokens(articles(spark, tables_dir))
 
 
+def article_keywords_job(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The most telling words of every article, for tagging and searching the collection."""
+    return ops.article_keywords(articles(spark, tables_dir), stop_list(spark, tables_dir), k)
+
+
 def text_sink_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every non-empty whitespace token as a line of one text file."""
     out = out_dir or scratch_path(spark, "tokens-text")
@@ -178,3 +183,13 @@ SELECT l.path, l.line_count, coalesce(t.token_count, 0) AS token_count,
        coalesce(t.distinct_tokens, 0) AS distinct_tokens
 FROM lines l LEFT JOIN toks t ON l.path = t.path
 """
+ARTICLE_KEYWORDS_SQL = f"""
+WITH words AS (SELECT path, token AS word, count(*) AS occurrences FROM ({REMOVE_STOPWORDS_SQL})
+               WHERE token <> '' GROUP BY path, token),
+holders AS (SELECT word, count(*) AS holders FROM words GROUP BY word),
+scored AS (SELECT path, word, occurrences,
+                  round(occurrences * ln((SELECT count(DISTINCT path) FROM article_lines) / holders), 6) AS score
+           FROM words JOIN holders USING (word)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS rank FROM scored)
+SELECT path, rank, word, occurrences, score FROM ranked WHERE rank <= 5
+"""

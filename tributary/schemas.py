@@ -56,6 +56,14 @@ ROSTER = T.StructType([
     T.StructField("updated_at", T.TimestampType()),
 ])
 
+CUSTOMER = T.StructType([
+    T.StructField("c_custkey", T.LongType(), False),
+    T.StructField("c_name", T.StringType()),
+    T.StructField("c_nationkey", T.IntegerType()),
+    T.StructField("c_acctbal", T.DoubleType()),
+    T.StructField("c_mktsegment", T.StringType()),
+])
+
 PLAYER_CHANGE = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("name", T.StringType()),

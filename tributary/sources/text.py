@@ -32,6 +32,10 @@ def write_lines(df: DataFrame, column: str, path: str, single_file: bool = False
     out = df.select(F.col(column).alias("value"))
     if single_file:
         out = out.repartition(1)
+    # Readers take one U+FEFF at the start of a file for a byte-order mark, so a text starting with it gets one more.
+    first_in_file = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    marked = F.when(first_in_file & F.col("value").startswith("\ufeff"), F.concat(F.lit("\ufeff"), "value"))
+    out = out.select(F.coalesce(marked, "value").alias("value"))
     out.write.mode("overwrite").text(path)
 
 

@@ -12,11 +12,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tributary.operators import orders as ops
-from tributary.schemas import RECORD_ID
-from tributary.streaming.runtime import VersionedTable, batch_writer, start
+from tributary.operators.formats import order_records
+from tributary.schemas import ORDER_RECORD, RECORD_ID
+from tributary.streaming.runtime import VersionedTable, batch_writer, read_parquet_stream, start
+
+TOP_ARRAY = "array<struct<product_id:bigint,product_count:bigint>>"
 
 
 def land_orders(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -41,6 +45,35 @@ def read_landed(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/clean").drop("batch_id")
 
 
+def start_order_decoding(records: DataFrame, registry: DataFrame, out: str, checkpoint: str,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Decode framed Avro orders from a topic by their registered writer schema.
+
+    Each value is decoded once, into ``out/rejected=false`` or, with a reason
+    and the raw value, into ``out/rejected=true``. The running analytics then
+    read the decoded records as a stream (``read_decoded``).
+    """
+    decoded = order_records(records, registry).withColumn("rejected", F.col("error").isNotNull())
+    return start(decoded.writeStream.format("parquet").option("path", out).partitionBy("rejected"), checkpoint, trigger)
+
+
+def read_decoded(spark: SparkSession, out: str) -> DataFrame:
+    """The decoded order records as a stream."""
+    schema = T.StructType(ORDER_RECORD.fields + [T.StructField("rejected", T.BooleanType())])
+    return read_parquet_stream(spark, out, schema).where(~F.col("rejected")).drop("rejected")
+
+
+def client_summary(spark: SparkSession, out: str) -> DataFrame:
+    """One row per client from the result tables: extremes and the top products as an array."""
+    ranked = F.array_sort(F.collect_list(F.struct("rank", "product_id", "product_count")))
+    top = top_table(out).read(spark).groupBy("client_id").agg(ranked.alias("ranked"))  # k rows per client
+    products = F.transform("ranked", lambda r: F.struct(r["product_id"].alias("product_id"),
+                                                        r["product_count"].alias("product_count")))
+    extremes = extremes_table(out).read(spark)
+    return (extremes.join(top, "client_id", "left")
+            .select(*extremes.columns, F.coalesce(products, F.array().cast(TOP_ARRAY)).alias("top_products")))
+
+
 def running_counts(records: DataFrame) -> DataFrame:
     """Per client and product element counts over distinct valid records."""
     distinct = records.where(ops.is_valid()).dropDuplicates(RECORD_ID)

@@ -59,8 +59,10 @@ class VersionedTable:
 
     Every ``compact_every`` batches the current table is written once as a
     snapshot and a mark records it, so readers take that snapshot plus only
-    the later versions (pruned by ``batch_id``) and the cost of a read does
-    not grow with the age of the stream.
+    the later versions (pruned by ``batch_id``). Versions and snapshots that
+    this object wrote are deleted one snapshot after they were superseded, so
+    that a reader at work keeps its files, and neither the number of folders
+    nor the cost of a read grows with the age of a running stream.
     """
 
     MARK = T.StructType([T.StructField("upto", T.LongType())])
@@ -73,6 +75,8 @@ class VersionedTable:
         self.marks = f"{self.path}-snapshot-mark"
         self._upto: int | None = None
         self._mark_loaded = False
+        self._versions: set[int] = set()
+        self._snapshots: set[int] = set()
 
     def _snapshot_upto(self, spark: SparkSession) -> int | None:
         """The batch the latest snapshot covers; read once, then kept up to date by ``write``."""
@@ -84,6 +88,7 @@ class VersionedTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        self._versions.add(batch_id)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             spark = rows.sparkSession
             upto = self._snapshot_upto(spark)
@@ -92,7 +97,20 @@ class VersionedTable:
             current = self.read(spark)
             current.write.mode("overwrite").parquet(f"{self.snapshots}/upto={batch_id}")
             save_mark(spark, self.marks, self.MARK, (batch_id,))
+            self._snapshots.add(batch_id)
             self._upto = batch_id
+            if upto is not None:
+                self._delete_before(spark, upto)
+
+    def _delete_before(self, spark: SparkSession, upto: int) -> None:
+        """Delete what this object wrote before the snapshot ``upto``, which is itself superseded now."""
+        old = [f"{self.path}/batch_id={b}" for b in self._versions if b <= upto]
+        old += [f"{self.snapshots}/upto={b}" for b in self._snapshots if b < upto]
+        for folder in old:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        self._versions = {b for b in self._versions if b > upto}
+        self._snapshots = {b for b in self._snapshots if b >= upto}
 
     def versions(self, spark: SparkSession) -> DataFrame | None:
         try:

@@ -7,13 +7,27 @@ micro-batch, which is then retried, never skipped).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tributary.operators import topics as ops
-from tributary.schemas import TOPIC_RECORD_ID
-from tributary.streaming.runtime import start
+from tributary.schemas import TOPIC_RECORD, TOPIC_RECORD_ID
+from tributary.streaming.runtime import read_parquet_stream, start
+
+
+def read_topic_stream(spark: SparkSession, topics: list[str], store: str | None = None,
+                      kafka_servers: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Records of the topics as a stream from the earliest one on.
+
+    They come from a Kafka cluster, or from record frames that arrive as
+    Parquet files under ``store``.
+    """
+    if kafka_servers:
+        return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
+                .option("subscribe", ",".join(topics)).option("startingOffsets", "earliest").load()
+                .select(*TOPIC_RECORD.fieldNames()))
+    return ops.select_topics(read_parquet_stream(spark, store, TOPIC_RECORD, files_per_batch), topics)
 
 
 def _topic_sink(records: DataFrame, store: str, topic: str, kafka_servers: str | None):
