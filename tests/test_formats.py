@@ -6,13 +6,15 @@ import datetime as dt
 import json
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from pyspark.sql import types as T
 
+from tests.avro_reader import read_avro_value
 from tests.oracle import assert_same_bag
-from tributary.functions.avro import BodyError, avro_decoder, compile_decoder, compile_encoder, registry_header
+from tributary.functions.avro import avro_decoder, decode_batch, encode_batch, registry_header
 from tributary.operators import formats as ops
 from tributary.plans import formats as jobs
 from tributary.schemas import CLUB_LATEST, PLAYER_AVRO_SCHEMA, PLAYER_LATEST
@@ -150,31 +152,41 @@ def test_registry_framing_cases(spark, small_dir):
 
 
 def test_avro_round_trip_and_strictness():
-    enc = compile_encoder(PLAYER_AVRO_SCHEMA)
-    dec = compile_decoder(PLAYER_AVRO_SCHEMA)
-    # Made-up players, including a negative id, non-ASCII text and extreme ints.
-    for rec in [{"id": 1, "name": "Ana", "age": 23}, {"id": -5, "name": "Zoë Ñ", "age": 0},
-                {"id": 2 ** 62, "name": "", "age": 2 ** 31 - 1}]:
-        body = enc(rec)
-        assert dec(body) == rec
-        with pytest.raises(BodyError):
-            dec(body[:-1])
-        with pytest.raises(BodyError):
-            dec(body + b"\x00")
-    with pytest.raises(BodyError):
-        dec(enc({"id": 1, "name": "x", "age": 1}).replace(b"x", b"\xff"))
-
-
-def test_clubs_avro_decode(spark, data_root):
-    tables = os.path.join(data_root, "sf0.01")
-    rows = jobs.club_avro_consume_job(spark, tables).collect()
-    registry = {r["schema_id"]: r["schema"] for r in _rows(tables, "schema_registry")}
-    for r in rows:
-        if r.error is None:
-            raw = _distinct_topic(tables, "clubs-avro")[(r.partition, r.offset)]["value"]
-            datum = compile_decoder(registry[r.schema_id])(bytes(raw)[5:])
-            assert [r[n] for n in CLUB_LATEST.fieldNames()] == [datum.get(n) for n in CLUB_LATEST.fieldNames()]
-    assert {r.error for r in rows} >= {None, "not framed", "unknown schema", "bad body"}
+    # Made-up players, including a negative id, non-ASCII text and extreme numbers.
+    players = [{"id": 1, "name": "Ana", "age": 23}, {"id": -5, "name": "Zoë Ñ", "age": 0},
+               {"id": 2 ** 63 - 1, "name": "", "age": 2 ** 31 - 1}, {"id": -2 ** 63, "name": "x" * 200, "age": -2 ** 31}]
+    kind = pa.struct([("id", pa.int64()), ("name", pa.string()), ("age", pa.int32())])
+    bodies = encode_batch(PLAYER_AVRO_SCHEMA, pa.array(players, kind)).to_pylist()
+    assert [read_avro_value(json.loads(PLAYER_AVRO_SCHEMA), b) for b in bodies] == players
+    spoilt = [b[:-1] for b in bodies] + [b + b"\x00" for b in bodies] + [bodies[0].replace(b"A", b"\xff"), b""]
+    records, sound = decode_batch(PLAYER_AVRO_SCHEMA, pa.array(bodies + spoilt, pa.binary()))
+    assert sound.tolist() == [True] * len(bodies) + [False] * len(spoilt)
+    assert records.to_pylist()[:len(bodies)] == players
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("topic,job,reader", [("clubs-avro", jobs.club_avro_consume_job, CLUB_LATEST),
+                                              ("players-avro", jobs.avro_ingest_job, PLAYER_LATEST)])
+def test_framed_avro_topics(spark, data_root, folder, topic, job, reader):
+    tables = os.path.join(data_root, folder)
+    schemas = {r["schema_id"]: json.loads(r["schema"]) for r in _rows(tables, "schema_registry")}
+    expected = {}
+    for key, record in _distinct_topic(tables, topic).items():
+        value = bytes(record["value"] or b"")
+        schema_id = int.from_bytes(value[1:5], "big")
+        if len(value) < 5 or value[0] != 0 or schema_id not in schemas:
+            continue
+        try:
+            datum = read_avro_value(schemas[schema_id], value[5:])
+        except (IndexError, UnicodeDecodeError):
+            continue
+        again = encode_batch(json.dumps(schemas[schema_id]), pa.array([datum])).to_pylist()[0]
+        if again == value[5:]:  # neither cut nor followed by more
+            expected[key] = (schema_id, *[datum.get(n) for n in reader.fieldNames()])
+    rows = job(spark, tables).collect()
+    got = {(r.partition, r.offset): (r.schema_id, *[r[n] for n in reader.fieldNames()])
+           for r in rows if "error" not in r or r.error is None}
+    assert expected and got == expected
 
 
 def test_jsonl_publish_round_trip(spark, small_dir, scratch):

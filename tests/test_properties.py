@@ -4,17 +4,19 @@ and results that do not depend on how the input is partitioned."""
 from __future__ import annotations
 
 import json
-
 import re
 
+import pyarrow as pa
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql.pandas.types import to_arrow_type
 
+from tests.avro_reader import read_avro_value
 from tests.test_text import _java_split
-from tributary.functions.avro import compile_decoder, compile_encoder
+from tributary.functions.avro import decode_batch, encode_batch
 from tributary.functions.text import split_line
 from tributary.operators import text as text_ops
-from tributary.schemas import ORDER_AVRO_SCHEMA
+from tributary.schemas import ORDER, ORDER_AVRO_SCHEMA
 
 # Characters that exercise every rule: separators of each kind, digits
 # (ASCII and not), letters, a no-break space and a line separator.
@@ -70,7 +72,11 @@ def test_order_avro_round_trip(order_id, items, day):
     record = {"order_id": order_id, "client_id": 1,
               "products": [{"product_id": p, "name": n, "price": x} for p, n, x in items],
               "placed_date": date, "delivered_date": date, "total_price": 0.5}
-    assert compile_decoder(ORDER_AVRO_SCHEMA)(compile_encoder(ORDER_AVRO_SCHEMA)(record)) == record
+    kind = to_arrow_type(ORDER)
+    bodies = encode_batch(ORDER_AVRO_SCHEMA, pa.array([record, {**record, "products": []}, record], kind))
+    assert read_avro_value(json.loads(ORDER_AVRO_SCHEMA), bodies[0].as_py()) == record
+    records, sound = decode_batch(ORDER_AVRO_SCHEMA, bodies)
+    assert sound.all() and records.to_pylist() == [record, {**record, "products": []}, record]
 
 
 # Pieces of JSON-like text, so random strings are often nearly valid.
