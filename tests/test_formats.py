@@ -17,7 +17,7 @@ from tests.oracle import assert_same_bag
 from tributary.functions.avro import avro_decoder, decode_batch, encode_batch, registry_header
 from tributary.operators import formats as ops
 from tributary.plans import formats as jobs
-from tributary.schemas import CLUB_LATEST, PLAYER_AVRO_SCHEMA, PLAYER_LATEST
+from tributary.schemas import CLUB_LATEST, CUSTOMER, PLAYER_AVRO_SCHEMA, PLAYER_LATEST
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -224,6 +224,24 @@ def test_json_publish_keeps_nulls_and_micros(spark, data_root):
         assert ts == row["created_at"]
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_customers_survive_the_topic(spark, data_root, folder, scratch):
+    tables = os.path.join(data_root, folder)
+    rows = jobs.customer_topic_roundtrip_job(spark, tables, f"{scratch}/topics")
+    assert_same_bag(rows, tables, jobs.CUSTOMER_TOPIC_ROUNDTRIP_SQL)
+    assert spark.read.parquet(f"{scratch}/topics-rejects").count() == 0
+    assert spark.read.parquet(f"{scratch}/topics-differences").count() == 0
+
+
+def test_json_rows_that_cannot_be_read_are_rejected(spark):
+    # Made-up values: a good one with odd numbers, then one per kind of fault.
+    values = ['{"c_custkey": 1, "c_name": "", "c_acctbal": "NaN"}', '{"c_custkey": "x"}', '{"c_name": "a"}', "[]", "{", None]
+    records = spark.createDataFrame([(None if v is None else v.encode(),) for v in values], "value binary")
+    found = ops.load_json_rows(records, CUSTOMER, "c_custkey").collect()
+    assert [r.error is None for r in found] == [True] + [False] * 5
+    assert found[0].c_name == "" and found[0].c_acctbal != found[0].c_acctbal and found[0].c_nationkey is None
+
+
 def test_order_export_round_trip(spark, small_dir):
     from tributary.plans.orders import ASSEMBLE_ORDERS_SQL
     from tests.oracle import duckdb_rows

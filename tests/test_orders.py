@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_bag, duckdb_rows, plan_text
 from tributary.operators import orders as ops
+from tributary.operators.frequent import frequent_items
 from tributary.plans import orders as jobs
 from tributary.schemas import ORDER_RECORD
 
@@ -97,6 +98,7 @@ def test_result_does_not_depend_on_partitioning(edge):
     (jobs.delivery_extremes_job, jobs.DELIVERY_EXTREMES_SQL),
     (jobs.top_products_job, jobs.TOP_PRODUCTS_SQL),
     (jobs.product_popularity_job, jobs.PRODUCT_POPULARITY_SQL),
+    (jobs.products_ordered_together_job, jobs.PRODUCTS_ORDERED_TOGETHER_SQL),
     (jobs.rekey_job, jobs.REKEY_SQL),
     (jobs.order_feed_validate_job, jobs.ORDER_FEED_REJECTS_SQL),
     (jobs.order_analytics_batch_job, jobs.TOP_PRODUCTS_SQL),
@@ -124,6 +126,26 @@ def test_sketches_meet_their_bounds(spark, medium_dir):
         assert abs(e - exact[p]) <= 0.0005 * n
 
 
+def test_frequent_items_with_more_items_than_counters(spark):
+    # Numbers below 50 make up a third of the rows; the rest are all different.
+    items = spark.range(0, 300_000).select(F.when(F.col("id") % 3 == 0, F.col("id") % 50).otherwise(F.col("id") + 50).alias("n"))
+    found = frequent_items(items, "n", support=0.005, tolerance=0.0025)
+    assert "Python" not in plan_text(found)
+    rows = {r.n: r.est_count for r in found.collect()}
+    assert sorted(rows) == list(range(50))
+    assert all(abs(count - 2000) <= 0.0025 * 300_000 for count in rows.values())
+
+
+def test_products_of_a_changed_order_count_once(spark):
+    # An order that was sent again with one product more, and replayed.
+    first = _rec(1, 1, 1, [1, 2], D(2024, 1, 1), D(2024, 1, 2))
+    rows = [first, first, _rec(2, 1, 1, [2, 1, 3, 3], D(2024, 1, 1), D(2024, 1, 2)),
+            _rec(3, 2, 1, [1, 2], D(2024, 1, 1), D(2024, 1, 2)), _rec(4, 3, 1, [4], D(2024, 1, 1), D(2024, 1, 2))]
+    found = ops.products_ordered_together(ops.valid_records(spark.createDataFrame(rows, ORDER_RECORD)), k=2)
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (1, 1, 2, 2), (1, 2, 3, 1), (2, 1, 1, 2), (2, 2, 3, 1), (3, 1, 1, 1), (3, 2, 2, 1)]
+
+
 def test_distinct_products_estimate(spark, medium_dir):
     _, rows = duckdb_rows(medium_dir, jobs.VALID_RECORDS_SQL + """
         SELECT client_id, count(DISTINCT p.product_id) FROM (

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tributary.operators import orders as ops
 from tributary.operators import text as text_ops
+from tributary.operators.formats import framed_orders
 from tributary.plans.databases import upsert
-from tributary.schemas import ORDER_RECORD, TEXT_LINE, TOPIC_RECORD
+from tributary.schemas import ORDER_AVRO_SCHEMA, ORDER_RECORD, TEXT_LINE, TOPIC_RECORD
 from tributary.sources import jdbc
 from tributary.streaming import formats as sformats
 from tributary.streaming import orders as sorders
@@ -146,3 +147,57 @@ def test_replayed_batch_replaces_its_own_top_products(spark, scratch):
         sorders.refresh_top(spark, changed, table, 5, 1)
         found = {(r.client_id, r.product_id, r.product_count) for r in table.read(spark).collect()}
         assert found == {(1, 11, 4), (1, 10, 3), (2, 10, 1)}
+
+
+def test_superseded_versions_are_deleted(spark, scratch):
+    from tributary.streaming.runtime import VersionedTable
+    table = VersionedTable(f"{scratch}/t", ["client_id"], compact_every=5)
+    for batch_id in range(40):
+        table.write(spark.createDataFrame([(batch_id % 7, batch_id)], "client_id long, value long").coalesce(1), batch_id)
+        assert len([f for f in os.listdir(f"{scratch}/t") if f.startswith("batch_id=")]) <= 10
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == sorted((b % 7, b) for b in range(33, 40))
+    assert len([f for f in os.listdir(f"{scratch}/t-snapshots") if f.startswith("upto=")]) <= 2
+
+
+def test_last_batch_is_replayed_after_a_lost_commit(spark, scratch):
+    feed = spark.createDataFrame(_orders(200), ORDER_RECORD)
+    feed.repartition(3).write.parquet(f"{scratch}/source")
+    out = f"{scratch}/out"
+    for attempt in range(2):
+        stream = read_parquet_stream(spark, f"{scratch}/source", ORDER_RECORD, max_files_per_trigger=1)
+        for query in sorders.start_order_analytics(stream, out, f"{scratch}/checkpoints", k=3):
+            run_to_end(query)
+        if attempt == 0:
+            for name in ("counts", "extremes"):
+                commits = f"{scratch}/checkpoints/{name}/commits"
+                last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+                os.remove(f"{commits}/{last}")
+                if os.path.exists(f"{commits}/.{last}.crc"):
+                    os.remove(f"{commits}/.{last}.crc")
+    counts = ops.product_counts(ops.valid_elements(feed))
+    assert sorted(sorders.counts_table(out).read(spark).collect()) == sorted(counts.collect())
+    assert sorted(sorders.top_table(out).read(spark).collect()) == sorted(ops.top_products(counts, 3).collect())
+    extremes = ops.delivery_extremes(ops.valid_records(feed, distinct=False))
+    assert sorted(sorders.extremes_table(out).read(spark).collect()) == sorted(extremes.collect())
+
+
+def test_framed_orders_give_the_batch_results(spark, scratch):
+    feed = spark.createDataFrame(_orders(200), ORDER_RECORD)
+    registry = spark.createDataFrame([(10, "orders-value", 1, ORDER_AVRO_SCHEMA)],
+                                     "schema_id int, subject string, version int, schema string")
+    out = f"{scratch}/out"
+    for land in _land_in_two(spark, framed_orders(feed, 10), f"{scratch}/topic"):
+        land()
+        records = stopics.read_topic_stream(spark, ["orders"], f"{scratch}/topic/*")
+        run_to_end(sorders.start_order_decoding(records, registry, f"{scratch}/orders", f"{scratch}/decoding"))
+        for query in sorders.start_order_analytics(sorders.read_decoded(spark, f"{scratch}/orders"), out,
+                                                   f"{scratch}/checkpoints"):
+            run_to_end(query)
+    found = {r.client_id: r for r in sorders.client_summary(spark, out).collect()}
+    extremes = ops.delivery_extremes(ops.valid_records(feed, distinct=False)).collect()
+    assert {r.client_id: tuple(r) for r in extremes} == {c: tuple(r)[:5] for c, r in found.items()}
+    best = {}
+    for r in ops.top_products(ops.product_counts(ops.valid_elements(feed))).orderBy("client_id", "rank").collect():
+        best.setdefault(r.client_id, []).append((r.product_id, r.product_count))
+    assert {c: [tuple(p) for p in r.top_products] for c, r in found.items()} == {c: best.get(c, []) for c in found}
+    assert [r.error for r in spark.read.parquet(f"{scratch}/orders").where("error IS NOT NULL").collect()] == ["null value"]

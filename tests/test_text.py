@@ -74,6 +74,16 @@ def test_anti_join_keeps_repeats(spark):
     assert sorted(r.token for r in ops.remove_stopwords(tokens, stop).collect()) == ["a", "a", "c"]
 
 
+def test_stop_words_without_broadcast(spark, small_dir):
+    expected = sorted(jobs.remove_stopwords_job(spark, small_dir, drop_empty=True).collect())
+    assert expected and all(r.token for r in expected)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert sorted(jobs.remove_stopwords_job(spark, small_dir, drop_empty=True).collect()) == expected
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_stop_list_is_broadcast(spark, small_dir):
     plan = plan_text(jobs.remove_stopwords_job(spark, small_dir))
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
@@ -91,6 +101,7 @@ def test_stop_list_is_broadcast(spark, small_dir):
     (jobs.remove_stopwords_job, jobs.REMOVE_STOPWORDS_SQL),
     (jobs.token_histogram_job, jobs.TOKEN_HISTOGRAM_SQL),
     (jobs.file_token_counts_job, jobs.FILE_TOKEN_COUNTS_SQL),
+    (jobs.article_keywords_job, jobs.ARTICLE_KEYWORDS_SQL),
     (jobs.text_sink_job, jobs.TEXT_SINK_SQL),
     (jobs.word_count_job, jobs.WORD_COUNT_SQL),
     (jobs.numeric_values_job, jobs.NUMERIC_VALUES_SQL),
@@ -126,7 +137,7 @@ def test_frequent_and_distinct_tokens(spark, medium_dir):
 def test_text_files_round_trip(spark, scratch):
     from tributary.sources.text import read_lines_back, read_text_files, write_lines
     # Made-up lines: blank, leading spaces, tabs and non-ASCII text.
-    lines = ["first line", "", "  leading", "tab\tinside", "ünïcode ½"]
+    lines = ["\ufeffmarked", "first line", "", "  leading", "tab\tinside", "ünïcode ½"]
     folder = os.path.join(scratch, "in")
     write_lines(spark.createDataFrame([(t,) for t in lines], "line string"), "line", folder, single_file=True)
     got = read_text_files(spark, folder)

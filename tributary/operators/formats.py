@@ -75,10 +75,14 @@ PERSON_FIELDS = [("last_name", "string"), ("first_name", "string"), ("age", "str
 PLAYER_FIELDS = [("id", "long"), ("name", "string"), ("age", "int")]
 
 
-def parse_clubs(records: DataFrame) -> DataFrame:
-    """Club JSON values into typed rows; invalid UTF-8 counts as not JSON."""
+def parse_clubs(records: DataFrame, raw: bool = False) -> DataFrame:
+    """Club JSON values into typed rows; invalid UTF-8 counts as not JSON.
+
+    With ``raw``, rejects also carry their ``value``.
+    """
     out = parse_typed_json(records, js.strict_utf8_text("value"), CLUB_FIELDS, required=True)
-    return out.select("partition", "offset", *[n for n, _ in CLUB_FIELDS], "error")
+    value = [F.when(F.col("error").isNotNull(), F.col("value")).alias("value")] if raw else []
+    return out.select("partition", "offset", *[n for n, _ in CLUB_FIELDS], "error", *value)
 
 
 def parse_people(records: DataFrame) -> DataFrame:
