@@ -82,7 +82,8 @@ def test_repeated_passages_are_removed_byte_by_byte(spark):
             seen.add(body[at : at + 100])
         wanted[i] = bytes(b for b, g in zip(body, gone, strict=True) if not g)
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    assert {r.doc_id: bytes(r.remaining) for r in repeats.remove_repeats(rows).collect()} == wanted
+    for crowd in (repeats.CROWD, 5, 1):
+        assert {r.doc_id: bytes(r.remaining) for r in repeats.remove_repeats(rows, crowd=crowd).collect()} == wanted
 
 
 def test_conversations_can_be_read_back(spark):

@@ -5,7 +5,9 @@ smallest hash, so equal strings meet wherever they stand. Neighbouring strings
 with one anchor form a stretch. Stretches that are equal as a whole are settled
 by their hashes; where an anchor has different stretches, their texts are
 gathered, their Burrows-Wheeler transforms merged, and the strings that share an
-interval are equal.
+interval are equal. An anchor inside a passage that very many documents quote has
+more stretches than one task should merge; their strings are dealt out by hashes
+of their own.
 """
 
 from __future__ import annotations
@@ -28,9 +30,12 @@ SIZE, ANCHOR = 100, 32
 NO_ID = -(1 << 63)
 #: Bytes of different stretches whose transforms are merged at once, or one anchor's stretches if they are longer.
 MERGED_BYTES = 2 << 20
+#: Different stretches of one anchor that are merged; if it has more, each of their strings is settled by its own hash.
+CROWD = 4096
 
 STRETCH = "anchor long, body long, id long, start long, strings long, settled boolean"
-SPAN = "id long, start long, stop long, anchor long"
+SPAN = "id long, start long, stop long, anchor long, crowded boolean"
+CUT = "anchor long, id long, start long, body binary, repeated boolean"
 
 
 def stretches(raw: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -85,7 +90,7 @@ def find_stretches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.
             ["anchor", "body", "id", "start", "strings", "settled"])
 
 
-def settle(batches: Iterator[pa.RecordBatch], size: int, open_only: bool) -> Iterator[pa.RecordBatch]:
+def settle(batches: Iterator[pa.RecordBatch], size: int, open_only: bool, crowd: int = CROWD) -> Iterator[pa.RecordBatch]:
     """Spans to remove because an equal stretch is earlier, or the first of each kind where an anchor has several."""
     rows = pa.Table.from_batches(batches) if (batches := list(batches)) else None
     if rows is None:
@@ -97,16 +102,39 @@ def settle(batches: Iterator[pa.RecordBatch], size: int, open_only: bool) -> Ite
     repeated = settled | (same_anchor & np.append(False, body[1:] == body[:-1]))
     if open_only:
         lead = np.flatnonzero(~repeated)
-        other = np.append(False, anchor[lead][1:] == anchor[lead][:-1])
-        chosen = lead[other | np.append(other[1:], False)]
+        heads = np.flatnonzero(np.append(True, anchor[lead][1:] != anchor[lead][:-1])[: len(lead)])
+        kinds = np.diff(np.append(heads, len(lead)))
+        kinds = np.repeat(kinds, kinds)
+        chosen, crowded = lead[kinds > 1], kinds[kinds > 1] > crowd
     else:
         chosen = np.flatnonzero(repeated)
+        crowded = np.zeros(len(chosen), bool)
     yield pa.RecordBatch.from_arrays(
-        [pa.array(x[chosen]) for x in (ids, start, start + strings + size - 1, anchor)], ["id", "start", "stop", "anchor"])
+        [*(pa.array(x[chosen]) for x in (ids, start, start + strings + size - 1, anchor)), pa.array(crowded)],
+        ["id", "start", "stop", "anchor", "crowded"])
 
 
-def cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the stretches that each text is asked for."""
+def single_strings(ids: np.ndarray, start: np.ndarray, bodies: list[bytes], size: int) -> pa.RecordBatch:
+    """Every string of some stretches under its own hash, without its bytes; ``repeated`` if an earlier one is here too."""
+    lengths = np.array([len(b) for b in bodies])
+    strings = lengths - size + 1
+    owner = np.repeat(np.arange(len(bodies)), strings)
+    offset = np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
+    first = (np.cumsum(lengths) - lengths)[owner] + offset
+    key = span_hashes(np.frombuffer(b"".join(bodies), np.uint8), first, first + size)
+    ids, start = ids[owner], start[owner] + offset
+    order = np.lexsort((start, ids, key))
+    key, ids, start = key[order], ids[order], start[order]
+    repeated = np.append(False, key[1:] == key[:-1])
+    # repeated strings need no partner any more, so they are spread evenly
+    key = np.where(repeated, mix(ids.astype(np.uint64) * np.uint64(31) + start.astype(np.uint64)), key)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(key.view(np.int64)), pa.array(ids), pa.array(start), pa.nulls(len(ids), pa.binary()), pa.array(repeated)],
+        ["anchor", "id", "start", "body", "repeated"])
+
+
+def cut_stretches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The bytes of the stretches that each text is asked for, or the single strings of those with a crowded anchor."""
     for batch in batches:
         spans = batch.column("spans")
         at, flat = spans.offsets.to_numpy() - spans.offsets[0].as_py(), spans.flatten()
@@ -114,28 +142,48 @@ def cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         start, stop = flat.field("start"), flat.field("stop")
         texts = [t.as_buffer().to_pybytes() for t in batch.column("text")]
         bodies = [texts[k][a:b] for k, a, b in zip(owner.tolist(), start.to_pylist(), stop.to_pylist(), strict=True)]
-        yield pa.RecordBatch.from_arrays(
-            [flat.field("anchor"), batch.column("id").take(pa.array(owner)), start, pa.array(bodies, pa.binary())],
-            ["anchor", "id", "start", "body"])
+        crowded = flat.field("crowded").to_numpy(zero_copy_only=False)
+        rows = pa.RecordBatch.from_arrays(
+            [flat.field("anchor"), batch.column("id").take(pa.array(owner)), start, pa.array(bodies, pa.binary()),
+             pa.array(np.zeros(len(owner), bool))], ["anchor", "id", "start", "body", "repeated"])
+        yield rows.filter(pa.array(~crowded))
+        many = np.flatnonzero(crowded)
+        for some in np.array_split(many, len(many) // CROWD + 1) if len(many) else []:
+            yield single_strings(rows.column("id").to_numpy()[some], start.to_numpy()[some], [bodies[k] for k in some], size)
+
+
+def joined_spans(ids: np.ndarray, start: np.ndarray, size: int) -> pa.RecordBatch:
+    """Spans that strings cover; strings that start one after another are one span."""
+    order = np.lexsort((start, ids))
+    ids, start = ids[order], start[order]
+    head = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (start[1:] != start[:-1] + 1))[: len(ids)])
+    stop = start[np.append(head[1:], len(ids)) - 1] + size if len(ids) else start
+    return pa.RecordBatch.from_arrays([pa.array(ids[head]), pa.array(start[head]), pa.array(stop)], ["id", "start", "stop"])
 
 
 def merge_stretches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Strings of different stretches, sorted by anchor, that an earlier stretch also has."""
+    """Strings of different stretches, sorted by anchor and place, that an earlier stretch also has."""
     waiting: list[pa.RecordBatch] = []
     held = 0
+    previous = None
 
     def merged(rows: pa.Table) -> pa.RecordBatch:
         string, offset, interval = equal_substrings([b.as_buffer().to_pybytes() for b in rows["body"]], size)
         ids, start = rows["id"].to_numpy()[string], rows["start"].to_numpy()[string] + offset
         order = np.lexsort((start, ids, interval))
         later = order[1:][interval[order[1:]] == interval[order[:-1]]]
-        later = later[np.lexsort((start[later], ids[later]))]
-        ids, start = ids[later], start[later]
-        head = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (start[1:] != start[:-1] + 1))[: len(ids)])
-        stop = start[np.append(head[1:], len(ids)) - 1] + size if len(ids) else start
-        return pa.RecordBatch.from_arrays([pa.array(ids[head]), pa.array(start[head]), pa.array(stop)], ["id", "start", "stop"])
+        return joined_spans(ids[later], start[later], size)
 
     for batch in batches:
+        single = batch.filter(batch.column("body").is_null())
+        batch = batch.filter(batch.column("body").is_valid())
+        if single.num_rows:
+            key, ids, start = (single.column(c).to_numpy() for c in ("anchor", "id", "start"))
+            later = np.append(key[0] == previous, key[1:] == key[:-1]) | single.column("repeated").to_numpy(zero_copy_only=False)
+            previous = key[-1]
+            yield joined_spans(ids[later], start[later], size)
+        if not batch.num_rows:
+            continue
         at = 0
         anchors = batch.column("anchor").to_numpy()
         for to in [*np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, batch.num_rows]:
@@ -175,7 +223,7 @@ def remove_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["id", "n_bytes", "removed", "remaining"])
 
 
-def remove_repeats(documents: DataFrame, size: int = SIZE) -> DataFrame:
+def remove_repeats(documents: DataFrame, size: int = SIZE, crowd: int = CROWD) -> DataFrame:
     """Remove every byte that a string of ``size`` bytes covers which also starts earlier in the corpus.
 
     Earlier is in a document with a smaller doc_id, or further left in the same
@@ -183,17 +231,18 @@ def remove_repeats(documents: DataFrame, size: int = SIZE) -> DataFrame:
     Returns doc_id, n_bytes, removed (maximal spans of byte offsets) and
     remaining (the other bytes joined). Null texts are empty and a null doc_id
     comes first. doc_id must not repeat; of rows that repeat one, a string
-    counts as earlier by its place alone. Other columns are ignored.
+    counts as earlier by its place alone. Other columns are ignored. ``crowd``
+    changes how the work is dealt out, not the result.
     """
     texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), whole_text())
     placed = texts.repartition("id")
     found = texts.mapInArrow(partial(find_stretches, size=size), STRETCH).repartition("anchor")
     whole = found.mapInArrow(partial(settle, size=size, open_only=False), SPAN).select("id", "start", "stop")
-    asked = (found.mapInArrow(partial(settle, size=size, open_only=True), SPAN)
-             .groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "stop")).alias("spans")))
+    asked = (found.mapInArrow(partial(settle, size=size, open_only=True, crowd=crowd), SPAN)
+             .groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "stop", "crowded")).alias("spans")))
     partly = (placed.join(asked, "id").select("id", "text", "spans")
-              .mapInArrow(cut_stretches, "anchor long, id long, start long, body binary")
-              .repartition("anchor").sortWithinPartitions("anchor")
+              .mapInArrow(partial(cut_stretches, size=size), CUT)
+              .repartition("anchor").sortWithinPartitions("anchor", "id", "start")
               .mapInArrow(partial(merge_stretches, size=size), "id long, start long, stop long"))
     spans = whole.union(partly).groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     return placed.join(spans, "id", "left").select("id", "text", "spans").mapInArrow(
