@@ -76,7 +76,7 @@ def test_anti_join_keeps_repeats(spark):
 
 def test_stop_words_without_broadcast(spark, small_dir):
     expected = sorted(jobs.remove_stopwords_job(spark, small_dir, drop_empty=True).collect())
-    assert expected and all(r.token for r in expected)
+    assert expected == sorted(r for r in jobs.remove_stopwords_job(spark, small_dir).collect() if r.token)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         assert sorted(jobs.remove_stopwords_job(spark, small_dir, drop_empty=True).collect()) == expected
