@@ -44,4 +44,6 @@ def test_counts_read_only_needed_columns(spark, small_dir):
 
 def test_sketch_ships_bounded_summaries(spark, small_dir):
     plan = plan_text(text.approx_frequent_tokens_job(spark, small_dir))
-    assert "MapInArrow" in plan
+    tree = plan.split("\n\n")[0]
+    assert tree.count("Scan parquet") == 1 and not any(node in plan for node in PYTHON_NODES)
+    assert "partial_approx_top_k" in plan and tree.count("Exchange") == 1  # only the tasks' summaries are shuffled
