@@ -14,8 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tributary.llm import (bwt, chat, dart_minhash, exact_dedup, fingerprints, language_model, mixing, packing,
-                           personal_data, quality, repeats)
+from tributary.llm import (bwt, chat, dart_minhash, exact_dedup, fingerprints, language_model, linking, mixing,
+                           packing, personal_data, quality, repeats)
 
 COLUMNS = "doc_id long, text string, source string"
 
@@ -149,6 +149,18 @@ def test_near_copies_share_a_class_through_their_original(spark):
         assert found == {i: 0 if i < 100 else i for i, *_ in rows}
 
 
+def test_a_partner_behind_unlike_ones_is_found(spark):
+    original = words(9, 400)
+    texts = [(0, " ".join(words(10, 400))), (1, " ".join(original)), (2, " ".join([*original[:-3], "other", "last", "words"]))]
+    # 1 and 2 are each nearer to 0 by signature, and meet only where 0 is too
+    signed = np.tile(np.arange(125, dtype=np.uint16), (3, 1))
+    signed[1, :10] += 1000
+    signed[2, 10:20] += 1000
+    rows = spark.createDataFrame([(i, bytearray(row.tobytes())) for i, row in enumerate(signed)], "id long, signature binary")
+    found = linking.near_duplicate_classes(spark.createDataFrame(texts, "id long, text string"), rows)
+    assert {r.id: r.class_id for r in found.collect()} == {0: 0, 1: 1, 2: 1}
+
+
 def test_darts_agree_as_often_as_weighted_sets_do():
     elements = np.arange(300, dtype=np.uint64) * np.uint64(7919)
     left, right = np.random.default_rng(1).uniform(0.2, 3, (2, 300))

@@ -4,7 +4,8 @@ No step pairs up a bucket's members. Each member is compared with the bucket's
 hub, the document that meets the most others over all buckets: an original is
 nearer to its copies than they are to each other. Where a bucket still holds
 several classes, each document outside the largest one is held against the
-bucket in blocks inside the tasks, and only its nearest partner leaves them.
+bucket in blocks inside the tasks. Its nearest partners leave them first, and the
+next ones follow until none with a near signature is left.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ BAND = 5
 BLOCK = 1024
 #: How far below the wanted likeness a signature's own estimate may lie for its texts to be compared.
 MARGIN = 0.12
+#: Partners in a block that a document asks about at once, at most.
+PARTNERS = 64
 
 
 def band_keys(signatures: np.ndarray, band: int = BAND) -> np.ndarray:
@@ -92,43 +95,90 @@ def similar(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
         partial(jaccard, least=least), "a long, b long")
 
 
-def nearest_outside(rows: pa.Table, least: float) -> pa.Table:
-    """For each asking row, the answering row of another class whose signature is nearest, if it is near at all."""
+def nearest_outside(rows: pa.Table, least: float, begin: int, end: int) -> pa.Table:
+    """For each asking row, its partners of ranks ``begin`` to ``end`` whose classes are still apart from its own.
+
+    Partners are the answering rows of other first classes whose signatures are
+    near at all, the nearest first, so a row's ranks never change. Two documents
+    are partners only in the first bucket that they share, and of two that are
+    both outside the largest class only the smaller id asks, so each pair comes up
+    once. A row without ``b`` says that such partners are left beyond ``end``.
+    """
     signatures = np.stack([np.frombuffer(s.as_buffer(), np.uint16) for s in rows["signature"]])
-    labels, ids, asks = (rows[c].to_numpy() for c in ("label", "id", "asks"))
+    labels, firsts, ids, asks, outside = (rows[c].to_numpy() for c in ("label", "first", "id", "asks", "outside"))
+    bucket = rows["bucket"][0].as_py()
     answering = np.flatnonzero(~asks)
-    found = []
+    answering = answering[np.argsort(ids[answering])]
+    near, found = signatures[answering], []
+    band = int((band_keys(signatures[:1])[0] == bucket).argmax())
     for k in np.flatnonzero(asks) if len(answering) else []:
-        equal = (signatures[answering] == signatures[k]).mean(axis=1)
-        equal[labels[answering] == labels[k]] = 0
-        best = int(equal.argmax())
-        if equal[best] >= least:
-            found.append((ids[k], ids[answering[best]]))
-    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
-
-
-def unsettled_pairs(members: DataFrame, labels: DataFrame, signatures: DataFrame, least: float) -> DataFrame:
-    """Candidate pairs from buckets that hold more than one class.
+        same = near == signatures[k]
+        equal = same.mean(axis=1)
+        partners = np.flatnonzero((equal >= least) & (firsts[answering] != firsts[k])
+                                  & (~outside[answering] | (ids[answering] > ids[k])))
+        partners = partners[~same[partners, : band * BAND].reshape(len(partners), band, BAND).all(axis=2).any(axis=1)]
+        partners = answering[partners[np.argsort(-equal[partners], kind="stable")]]
+        apart = labels[partners] != labels[k]
+        found += [(ids[k], b) for b in ids[partners[begin:end][apart[begin:end]]]]
+        if apart[end:].any():
+            found.append((ids[k], None))
+    return pa.table({"bucket": pa.array([bucket] * len(found), pa.int64()), "a": pa.array([a for a, _ in found], pa.int64()),
+                     "b": pa.array([b for _, b in found], pa.int64())})
+
+
+def unsettled_members(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """(bucket, id, first, blocks, outside, asks) of the buckets with more than one class; ``first`` is the class so far.
 
     Documents outside a bucket's largest class ask; all its documents answer.
-    Both sides are dealt out in blocks, so no task gets a whole bucket.
     """
-    placed = members.select("bucket", "id").join(labels, "id")
-    classes = placed.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
-    mixed = (classes.groupBy("bucket").agg(F.max_by("label", F.struct("n", "label")).alias("main"),
+    placed = members.select("bucket", "id").join(labels.withColumnRenamed("label", "first"), "id")
+    classes = placed.groupBy("bucket", "first").agg(F.count(F.lit(1)).alias("n"))
+    mixed = (classes.groupBy("bucket").agg(F.max_by("first", F.struct("n", "first")).alias("main"),
                                            F.count(F.lit(1)).alias("classes"), F.sum("n").alias("size"))
              .where("classes > 1 AND size > 2"))
-    rows = placed.join(mixed, "bucket").join(signatures, "id").withColumn(
-        "blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
+    return placed.join(mixed, "bucket").select(
+        "bucket", "id", "first", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"),
+        (F.col("first") != F.col("main")).alias("outside")).withColumn("asks", F.col("outside"))
+
+
+def unsettled_pairs(unsettled: DataFrame, labels: DataFrame, signatures: DataFrame, least: float,
+                    begin: int, end: int) -> DataFrame:
+    """Candidate pairs (bucket, a, b) of the given ranks; ``b`` is null where ``a`` has more partners in the bucket.
+
+    Both sides are dealt out in blocks, so no task gets a whole bucket.
+    """
+    rows = unsettled.join(labels, "id").join(signatures, "id")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    columns = ["bucket", "asks", "asked", "answering", "id", "label", "signature"]
-    asks = rows.where("label <> main").select(
-        "*", F.lit(True).alias("asks"), own.alias("asked")).withColumn("answering", F.explode(every)).select(columns)
-    answers = rows.select(
-        "*", F.lit(False).alias("asks"), own.alias("answering")).withColumn("asked", F.explode(every)).select(columns)
+    columns = ["bucket", "asks", "asked", "answering", "id", "first", "outside", "label", "signature"]
+    asks = rows.where("asks").withColumn("asked", own).withColumn("answering", F.explode(every)).select(columns)
+    answers = rows.withColumn("asks", F.lit(False)).withColumn("answering", own).withColumn(
+        "asked", F.explode(every)).select(columns)
     return asks.union(answers).groupBy("bucket", "asked", "answering").applyInArrow(
-        lambda part: nearest_outside(part, least), "a long, b long").distinct()
+        lambda part: nearest_outside(part, least, begin, end), "bucket long, a long, b long")
+
+
+def settled_labels(members: DataFrame, near: DataFrame, texts: DataFrame, links: DataFrame, least: float) -> DataFrame:
+    """Labels after every pair of near signatures in one bucket has been linked, found unlike, or joined by others.
+
+    A document first asks about its nearest partner. Whoever has partners left
+    asks about the next ones, four times as many each time up to ``PARTNERS``.
+    """
+    labels = components(near.select("id"), links)
+    unsettled = saved(unsettled_members(members, labels))
+    begin, count = 0, 1
+    while True:
+        found = saved(unsettled_pairs(unsettled, labels, near, least - MARGIN, begin, begin + count))
+        more = saved(similar(found.where("b IS NOT NULL").select("a", "b"), texts, least))
+        if not more.isEmpty():
+            links = links.union(more)
+            labels = components(near.select("id"), links)
+        left = found.where("b IS NULL").select("bucket", F.col("a").alias("id"), F.lit(True).alias("open")).distinct()
+        if left.isEmpty():
+            return labels
+        unsettled = saved(unsettled.join(left.select("bucket").distinct(), "bucket", "left_semi")
+                          .join(left, ["bucket", "id"], "left").withColumn("asks", F.col("open").isNotNull()).drop("open"))
+        begin, count = begin + count, min(4 * count, PARTNERS)
 
 
 def near_duplicate_classes(texts: DataFrame, signatures: DataFrame, least: float = 0.8) -> DataFrame:
@@ -151,11 +201,6 @@ def near_duplicate_classes(texts: DataFrame, signatures: DataFrame, least: float
     compared = saved(texts.join(scores, "id", "left_semi"))
     near = saved(heads.join(scores, "id", "left_semi"))
     links = saved(similar(pairs, compared, least))
-    while True:
-        labels = components(near.select("id"), links)
-        more = saved(similar(unsettled_pairs(members, labels, near, least - MARGIN), compared, least))
-        if more.isEmpty():
-            break
-        links = links.union(more)
+    labels = settled_labels(members, near, compared, links, least)
     found = owned.join(labels.withColumnRenamed("id", "owner"), "owner", "left")
     return found.select("id", F.coalesce("label", "owner").alias("class_id"))
