@@ -169,6 +169,12 @@ def test_darts_agree_as_often_as_weighted_sets_do():
     assert abs((found[0] == found[1]).mean() - likeness) < 0.04
 
 
+def test_repeats_do_not_hide_a_near_duplicate():
+    body = " ".join(words(11, 400))
+    once, often = dart_minhash.signatures(pa.array([body, " ".join([body] * 5)]))
+    assert (once == often).mean() > 0.9
+
+
 def test_quality_is_learned(spark):
     rows = [(i, " ".join(w + "%%" * (i % 2) for w in words(i, 60)), "s") for i in range(200)]
     docs = spark.createDataFrame(rows, COLUMNS)

@@ -1,9 +1,10 @@
 """Near-duplicate classes of documents from DartMinHash signatures.
 
-A document is a weighted set of five-word shingles. Hashed darts fall on every
+A document is a set of five-word shingles, each of weight one however often it is
+repeated, as links are checked by the same sets. Hashed darts fall on every
 shingle's weight region at a steady rate; each dart has a coordinate, and a
 signature keeps the earliest dart of every coordinate. Two documents agree in a
-coordinate with the probability of their weighted Jaccard likeness. Only as many
+coordinate with the probability of their Jaccard likeness. Only as many
 darts are thrown as it takes to hit all coordinates, whatever a text's length.
 """
 
@@ -67,14 +68,13 @@ def throw_darts(document: np.ndarray, element: np.ndarray, weight: np.ndarray, d
 
 
 def signatures(texts: pa.Array) -> np.ndarray:
-    """Signatures of texts; a shingle's weight grows with the logarithm of its repeats."""
+    """Signatures of texts; repeats of a shingle don't count."""
     shingles, at = shingle_hashes(texts)
     document = np.repeat(np.arange(len(texts)), np.diff(at))
     order = np.lexsort((shingles, document))
     document, shingles = document[order], shingles[order]
     first = np.flatnonzero(np.append(True, (document[1:] != document[:-1]) | (shingles[1:] != shingles[:-1])))
-    counts = np.diff(np.append(first, len(shingles)))
-    return throw_darts(document[first], shingles[first], 1 + np.log(counts), len(texts))
+    return throw_darts(document[first], shingles[first], np.ones(len(first)), len(texts))
 
 
 def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
