@@ -200,3 +200,12 @@ def test_personal_data_forms():
         ("a.b@example.com", "email"), ("192.0.2.7", "ip"), ("4111 1111 1111 1111", "card"), ("+1 (555) 555-0100", "phone")]
     found = personal_data.learned_spans(pa.array(["nothing here", "call (020) 555-0134 after six"]))
     assert found == {1: [(5, 19, 3)]}
+
+
+def test_written_addresses_are_found_at_every_place():
+    # made up: an address in a reserved example domain
+    address = "tom at mail dot example dot com"
+    texts = [" ".join(["word"] * n + ["mail", address, "for"] + ["word"] * 60) for n in range(100)]
+    found = personal_data.learned_spans(pa.array(texts))
+    assert found == {n: [(t.index(address), t.index(address) + len(address), 0)] for n, t in enumerate(texts)}
+    assert all(personal_data.learned_spans(pa.array([t])) == {0: found[n]} for n, t in enumerate(texts))

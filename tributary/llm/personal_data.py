@@ -39,7 +39,10 @@ contact [email lee@mail.example.org], the editor of the page
 reach me: [email ann at corp dot com] or come by
 send mail to [email joe at post dot org] now
 ask [email kim at shop dot example dot com] about it
+when the book was done they wrote to [email sam at post dot example dot org] and then went on with the work that had to be ready before the end of the week
+all who want to come along to the lake in the summer should tell [email eva at mail dot net] how many of them there will be and what they would like to eat
 we met at the old mill and walked home
+the people of the town had long been used to the noise of the river and did not mind that the new road went past their doors
 the at at at at at home at at last
 seen at. at. at. dot dot dot dot
 look at this dot on the map and at that one
@@ -123,7 +126,7 @@ def word_features(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
     """First byte and end of each word without closing signs, its feature buckets, and whether it is an ordinary word.
 
     The features are the shapes of the word, of the one before and of the one
-    after: digits count one by one, a run of letters counts once, and the words
+    after in the same text: digits count one by one, a run of letters counts once, and the words
     of written-out addresses stand for themselves.
     """
     first, last = token_spans(raw, starts, _NOT_SPACE)
@@ -142,9 +145,11 @@ def word_features(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
     cue = np.isin(words, _cues())
     shapes[short[cue]] = words[cue]
     plain[short[cue]] = False
-    edge = np.zeros(1, np.uint64)
-    padded = np.concatenate([edge, shapes, edge])
-    around = np.stack([shapes, padded[: len(shapes)], padded[2:]], axis=1)
+    around = np.zeros((len(shapes), 3), np.uint64)
+    around[:, 0], around[1:, 1], around[:-1, 2] = shapes, shapes[:-1], shapes[1:]
+    begins = np.searchsorted(first, starts)
+    around[begins[begins < len(first)], 1] = 0
+    around[begins[begins > 0] - 1, 2] = 0
     return first, last, (mix(around + np.arange(3, dtype=np.uint64)) % np.uint64(BUCKETS)).astype(np.int32), plain
 
 
@@ -201,11 +206,11 @@ def field(rounds: int = 150, rate: float = 0.5, shrink: float = 0.002) -> tuple[
     return emit, move
 
 
-def viterbi(scores: np.ndarray, move: np.ndarray) -> np.ndarray:
-    """The likeliest labels of many sequences of equal length at once."""
+def viterbi(scores: np.ndarray, move: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """The likeliest labels of many sequences of equal length at once; places that aren't ``inside`` have no say."""
     best, back = scores[:, 0], np.zeros(scores.shape, np.int8)
     for t in range(1, scores.shape[1]):
-        ways = best[:, :, None] + move
+        ways = best[:, :, None] + move * (inside[:, t - 1] & inside[:, t])[:, None, None]
         back[:, t] = ways.argmax(axis=1)
         best = ways.max(axis=1) + scores[:, t]
     out = np.zeros(scores.shape[:2], np.int8)
@@ -215,19 +220,26 @@ def viterbi(scores: np.ndarray, move: np.ndarray) -> np.ndarray:
     return out
 
 
-def word_labels(features: np.ndarray, plain: np.ndarray) -> np.ndarray:
-    """The label of every word; windows of ordinary words alone have none."""
+def word_labels(features: np.ndarray, plain: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The label of every word; ``bounds`` has each text's first word, and one more for the end.
+
+    Windows start anew at each text. One has no labels if it and the context on
+    either side hold ordinary words alone.
+    """
     emit, move = field()
     out = np.zeros(len(features), np.int8)
-    begins = np.arange(0, len(features), WINDOW)
-    begins = begins[~np.logical_and.reduceat(plain, begins)] if len(features) else begins
-    for some in np.array_split(begins, len(begins) // 4096 + 1):
-        at = some[:, None] + np.arange(-CONTEXT, WINDOW + CONTEXT)
-        inside = (at >= 0) & (at < len(features))
-        scores = emit[features[np.where(inside, at, 0)]].sum(axis=2) if len(some) else np.zeros((0, 1, len(move)))
+    windows = -(-np.diff(bounds) // WINDOW)
+    low, high = np.repeat(bounds[:-1], windows), np.repeat(bounds[1:], windows)
+    begins = low + WINDOW * (np.arange(len(low)) - np.repeat(np.cumsum(windows) - windows, windows))
+    special = np.concatenate([[0], np.cumsum(~plain)])
+    busy = np.flatnonzero(special[np.minimum(begins + WINDOW + CONTEXT, high)] > special[np.maximum(begins - CONTEXT, low)])
+    for some in np.array_split(busy, len(busy) // 4096 + 1):
         if len(some):
+            at = begins[some, None] + np.arange(-CONTEXT, WINDOW + CONTEXT)
+            inside = (at >= low[some, None]) & (at < high[some, None])
+            scores = emit[features[np.where(inside, at, 0)]].sum(axis=2)
             scores[~inside] = 0
-            found = viterbi(scores, move)[:, CONTEXT:-CONTEXT]
+            found = viterbi(scores, move, inside)[:, CONTEXT:-CONTEXT]
             own = inside[:, CONTEXT:-CONTEXT]
             out[at[:, CONTEXT:-CONTEXT][own]] = found[own]
     return out
@@ -237,7 +249,7 @@ def learned_spans(texts: pa.Array) -> dict[int, list[tuple[int, int, int]]]:
     """Spans that the field finds, in code points, by the index of the text."""
     raw, starts = text_bytes(texts)
     first, last, features, plain = word_features(raw, starts)
-    labels = word_labels(features, plain)
+    labels = word_labels(features, plain, np.searchsorted(first, starts))
     marked = np.flatnonzero(labels)
     if not len(marked):
         return {}
