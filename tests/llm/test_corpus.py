@@ -193,6 +193,14 @@ def test_shuffled_words_are_less_likely(spark):
     assert found[99] < found[0]
 
 
+def test_words_in_one_place_share_its_probability(spark):
+    texts = [" ".join(f"w{i}" for i in range(3000) if i % 7 >= k) for k in range(7)]
+    known = language_model.vocabulary(spark.createDataFrame([(t,) for t in texts], "text string"))
+    tokens, _, shares, _ = language_model.contexts(pa.array(texts[:1]), known)
+    assert np.allclose(np.bincount(tokens, np.exp(shares), language_model.VOCABULARY), 1, atol=1e-4)
+    assert len(set(shares[tokens == tokens.max()].tolist())) > 1
+
+
 def test_personal_data_forms():
     # made up: addresses and numbers in the reserved example ranges
     text = "é a.b@example.com, 192.0.2.7 and 999.0.2.7; 4111 1111 1111 1111 or +1 (555) 555-0100."

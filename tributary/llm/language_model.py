@@ -1,10 +1,11 @@
 """Score texts by masked pseudo-likelihood.
 
 A small network reads the two words on either side of a place and predicts the
-word there. It is trained on the whole corpus: each task hides a share of its own
-words and fits a copy of the network to them, and the copies' average is the
-model. A document's score is the sum over all its words of the log-probability
-that the model gives to the word from both sides.
+word there. It is trained on the whole corpus: each task fits a copy of the
+network to a share of its own words, and the copies' average is the model. Rarer words share
+places in the network; such a word has the place's probability times its own share
+of the place, by counts over all documents. A document's score is the sum over all
+its words of the log-probability that the model gives to the word from both sides.
 """
 
 from __future__ import annotations
@@ -18,44 +19,72 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.common import slices, whole_text
+from tributary.llm.common import saved, slices, whole_text
 from tributary.llm.words import WORDS_AND_SIGNS, mix, word_hashes
 from tributary.sources.tables import read_table
 
-#: Words that the network tells apart; rarer ones share the places beyond RARE by their hash.
+#: Places of words in the network; all but the most frequent share those beyond RARE by their hash.
 VOCABULARY, RARE, WIDTH = 512, 384, 24
 #: Places of the neighbours that the network reads.
 NEIGHBOURS = (-2, -1, 1, 2)
 #: One word in this many is hidden in training.
 HIDDEN = 8
-#: Hashes of words are counted in this many bins.
-BINS = 1 << 20
 STEP = 1024
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word, by its hash, occurs in a task's texts."""
-    counts = np.zeros(BINS, np.int64)
+    """How often each word, by its hash, occurs in a piece of a task's texts."""
     for batch in slices(batches):
-        words, _ = word_hashes(batch.column("text"), WORDS_AND_SIGNS)
-        counts += np.bincount((words % np.uint64(BINS)).astype(np.int64), minlength=BINS)
-    found = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["word", "n"])
+        words, counts = np.unique(word_hashes(batch.column("text"), WORDS_AND_SIGNS)[0], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
 
-def frequent_words(texts: DataFrame) -> np.ndarray:
-    """The place in the vocabulary of every word's bin: the most frequent first, all others by their hash."""
-    top = (texts.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "word").limit(RARE).collect())
-    places = (RARE + mix(np.arange(BINS, dtype=np.uint64)) % np.uint64(VOCABULARY - RARE)).astype(np.int16)
-    places[[row.word for row in top]] = np.arange(len(top))
-    return places
+def shared_places(words: np.ndarray) -> np.ndarray:
+    """The places of words that have none of their own."""
+    return (RARE + mix(words) % np.uint64(VOCABULARY - RARE)).astype(np.int16)
 
 
-def contexts(texts: pa.Array, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's place in the vocabulary, those of its neighbours (VOCABULARY beyond the text), and the texts' starts."""
-    words, at = word_hashes(texts, WORDS_AND_SIGNS)
-    tokens = places[(words % np.uint64(BINS)).astype(np.int64)].astype(np.int64)
+def vocabulary(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted hashes of all words that occur twice or more, their places and the logarithms of their shares of them.
+
+    The most frequent words have places of their own. The last array has, by
+    place, the logarithm of the share of a word that occurs once.
+    """
+    counts = saved(texts.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    once = counts.where("n = 1").mapInArrow(count_places, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
+    table = counts.where("n > 1").toArrow()
+    words, n = table["word"].to_numpy().view(np.uint64), table["n"].to_numpy()
+    order = np.argsort(words)
+    words, n = words[order], n[order]
+    places = shared_places(words)
+    top = np.lexsort((words, -n))[:RARE]
+    places[top] = np.arange(len(top))
+    totals = np.bincount(places, n, VOCABULARY)
+    for row in once.collect():
+        totals[row.place] += row.n
+    logs = np.log(np.maximum(totals, 1))
+    return words, places, (np.log(n) - logs[places]).astype(np.float32), -logs.astype(np.float32)
+
+
+def count_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of the words, which occur once each, share each place."""
+    for batch in batches:
+        places, n = np.unique(shared_places(batch.column("word").to_numpy().view(np.uint64)), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(places.astype(np.int64)), pa.array(n)], ["place", "n"])
+
+
+def contexts(texts: pa.Array, known: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's place, its neighbours' places (VOCABULARY beyond the text), its log share, and the texts' starts."""
+    hashes, at = word_hashes(texts, WORDS_AND_SIGNS)
+    words, places, shares, single = known
+    distinct, which = np.unique(hashes, return_inverse=True)
+    place, share = shared_places(distinct), np.zeros(len(distinct), np.float32)
+    share[:] = single[place]
+    if len(words):
+        found = np.minimum(np.searchsorted(words, distinct), len(words) - 1)
+        often = words[found] == distinct
+        place[often], share[often] = places[found[often]], shares[found[often]]
+    tokens = place[which].astype(np.int64)
     text = np.repeat(np.arange(len(at) - 1), np.diff(at))
     near = np.full((len(tokens), len(NEIGHBOURS)), VOCABULARY)
     for k, step in enumerate(NEIGHBOURS):
@@ -63,7 +92,7 @@ def contexts(texts: pa.Array, places: np.ndarray) -> tuple[np.ndarray, np.ndarra
         inside = (to >= 0) & (to < len(tokens))
         inside[inside] = text[to[inside]] == text[inside]
         near[inside, k] = tokens[to[inside]]
-    return tokens, near, at
+    return tokens, near, share[which], at
 
 
 def new_network() -> list[np.ndarray]:
@@ -99,17 +128,17 @@ def fit(network: list[np.ndarray], squares: list[np.ndarray], tokens: np.ndarray
         weights -= rate * gradient / np.sqrt(square + 1e-8)
 
 
-def fit_part(batches: Iterator[pa.RecordBatch], places: Broadcast) -> Iterator[pa.RecordBatch]:
+def fit_part(batches: Iterator[pa.RecordBatch], known: Broadcast) -> Iterator[pa.RecordBatch]:
     """A network fitted to a task's hidden words, as rows of weights times the number of those words."""
     network = new_network()
     squares = [np.zeros_like(w) for w in network]
     seen = 0
     for batch in slices(batches):
-        tokens, near, _ = contexts(batch.column("text"), places.value)
+        tokens, near, _, _ = contexts(batch.column("text"), known.value)
         hidden = np.flatnonzero(mix(np.arange(seen, seen + len(tokens), dtype=np.uint64)) % np.uint64(HIDDEN) == 0)
-        hidden = np.random.default_rng(seen).permutation(hidden)
-        for at in range(0, len(hidden), STEP):
-            some = hidden[at : at + STEP]
+        order = np.random.default_rng(seen).permutation(hidden)
+        for at in range(0, len(order), STEP):
+            some = order[at : at + STEP]
             fit(network, squares, tokens[some], near[some])
         seen += len(tokens)
     if seen:
@@ -118,9 +147,9 @@ def fit_part(batches: Iterator[pa.RecordBatch], places: Broadcast) -> Iterator[p
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(rows))), pa.array(rows)], ["place", "weight"])
 
 
-def train(texts: DataFrame, places: Broadcast) -> list[np.ndarray]:
+def train(texts: DataFrame, known: Broadcast) -> list[np.ndarray]:
     """The average of the networks that all tasks fit, weighted by their words."""
-    rows = (texts.mapInArrow(partial(fit_part, places=places), "place long, weight double")
+    rows = (texts.mapInArrow(partial(fit_part, known=known), "place long, weight double")
             .groupBy("place").agg(F.sum("weight").alias("weight")).toArrow().sort_by("place"))
     network = new_network()
     if rows.num_rows:
@@ -133,14 +162,14 @@ def train(texts: DataFrame, places: Broadcast) -> list[np.ndarray]:
 
 def score_texts(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
     """Words and summed log-probability of every text."""
-    places, network = model.value
+    known, network = model.value
     for batch in slices(batches):
-        tokens, near, at = contexts(batch.column("text"), places)
+        tokens, near, shares, at = contexts(batch.column("text"), known)
         logs = np.zeros(len(tokens) + 1)
         for a in range(0, len(tokens), STEP):
             some = slice(a, a + STEP)
             found = forward(network, near[some])[1]
-            logs[1 + a : 1 + a + len(found)] = found[np.arange(len(found)), tokens[some]]
+            logs[1 + a : 1 + a + len(found)] = found[np.arange(len(found)), tokens[some]] + shares[some]
         sums = np.cumsum(logs)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(np.diff(at)), pa.array(sums[at[1:]] - sums[at[:-1]])],
@@ -156,9 +185,9 @@ def pseudo_likelihood(documents: DataFrame) -> DataFrame:
     """
     context = documents.sparkSession.sparkContext
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text())
-    places = frequent_words(texts.select("text"))
-    network = train(texts.select("text"), context.broadcast(places))
-    scored = texts.mapInArrow(partial(score_texts, model=context.broadcast((places, network))),
+    known = vocabulary(texts.select("text"))
+    network = train(texts.select("text"), context.broadcast(known))
+    scored = texts.mapInArrow(partial(score_texts, model=context.broadcast((known, network))),
                               "doc_id long, n_words long, log_likelihood double")
     return scored.withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_words"))
 
