@@ -201,6 +201,15 @@ def test_words_in_one_place_share_its_probability(spark):
     assert len(set(shares[tokens == tokens.max()].tolist())) > 1
 
 
+def test_every_word_is_a_training_target(monkeypatch):
+    targets = []
+    monkeypatch.setattr(language_model, "fit", lambda network, squares, tokens, near: targets.extend(tokens))
+    text = pa.RecordBatch.from_pydict({"text": [" ".join(words(12, 3000))]})
+    known = (np.zeros(0, np.uint64), np.zeros(0, np.int16), np.zeros(0, np.float32), np.zeros(language_model.VOCABULARY, np.float32))
+    list(language_model.fit_part(iter([text]), type("Shared", (), {"value": known})))
+    assert len(targets) == 3000
+
+
 def test_personal_data_forms():
     # made up: addresses and numbers in the reserved example ranges
     text = "é a.b@example.com, 192.0.2.7 and 999.0.2.7; 4111 1111 1111 1111 or +1 (555) 555-0100."

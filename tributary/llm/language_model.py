@@ -1,8 +1,8 @@
 """Score texts by masked pseudo-likelihood.
 
 A small network reads the two words on either side of a place and predicts the
-word there. It is trained on the whole corpus: each task fits a copy of the
-network to a share of its own words, and the copies' average is the model. Rarer words share
+word there. It is trained on every word of the corpus: each task fits a copy of the
+network to its own words, and the copies' average is the model. Rarer words share
 places in the network; such a word has the place's probability times its own share
 of the place, by counts over all documents. A document's score is the sum over all
 its words of the log-probability that the model gives to the word from both sides.
@@ -27,8 +27,6 @@ from tributary.sources.tables import read_table
 VOCABULARY, RARE, WIDTH = 512, 384, 24
 #: Places of the neighbours that the network reads.
 NEIGHBOURS = (-2, -1, 1, 2)
-#: One word in this many is hidden in training.
-HIDDEN = 8
 STEP = 1024
 
 
@@ -129,14 +127,13 @@ def fit(network: list[np.ndarray], squares: list[np.ndarray], tokens: np.ndarray
 
 
 def fit_part(batches: Iterator[pa.RecordBatch], known: Broadcast) -> Iterator[pa.RecordBatch]:
-    """A network fitted to a task's hidden words, as rows of weights times the number of those words."""
+    """A network fitted to all of a task's words, as rows of weights times the number of those words."""
     network = new_network()
     squares = [np.zeros_like(w) for w in network]
     seen = 0
     for batch in slices(batches):
         tokens, near, _, _ = contexts(batch.column("text"), known.value)
-        hidden = np.flatnonzero(mix(np.arange(seen, seen + len(tokens), dtype=np.uint64)) % np.uint64(HIDDEN) == 0)
-        order = np.random.default_rng(seen).permutation(hidden)
+        order = np.random.default_rng(seen).permutation(len(tokens))
         for at in range(0, len(order), STEP):
             some = order[at : at + STEP]
             fit(network, squares, tokens[some], near[some])
