@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -14,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tributary.llm import (bwt, chat, dart_minhash, exact_dedup, fingerprints, language_model, linking, mixing,
+from tributary.llm import (bwt, chat, components, dart_minhash, exact_dedup, fingerprints, language_model, linking, mixing,
                            packing, personal_data, quality, repeats)
 
 COLUMNS = "doc_id long, text string, source string"
@@ -161,6 +162,51 @@ def test_a_partner_behind_unlike_ones_is_found(spark):
     assert {r.id: r.class_id for r in found.collect()} == {0: 0, 1: 1, 2: 1}
 
 
+def plain_classes(sets: dict[int, set], percent: int) -> dict[int, int]:
+    """The smallest id that each set is linked with, by comparing all pairs."""
+    label = {i: i for i in sets}
+    for i, j in itertools.combinations(sorted(sets), 2):
+        shared = len(sets[i] & sets[j])
+        if sets[i] and sets[j] and 100 * shared >= percent * (len(sets[i]) + len(sets[j]) - shared) and label[i] != label[j]:
+            low, high = sorted((label[i], label[j]))
+            label = {k: low if v == high else v for k, v in label.items()}
+    return label
+
+
+@pytest.fixture(scope="module")
+def template_texts() -> dict[int, str]:
+    """Texts filled in from one template: their pairs are alike to every degree, many just too little."""
+    original, chooser, found = words(21, 150), random.Random(22), {}
+    for i in range(150):
+        text = list(original)
+        for _ in range(chooser.randint(0, 8)):
+            text[chooser.randrange(len(text))] = f"value{chooser.randrange(900)}"
+        found[i] = " ".join(text)
+    return found
+
+
+@pytest.mark.parametrize("block", [linking.BLOCK, 16])
+def test_texts_from_a_template_are_classed_as_by_all_pairs(spark, monkeypatch, template_texts, block):
+    monkeypatch.setattr(linking, "BLOCK", block)  # with small blocks the gathering goes through hubs first
+    sets = {i: {tuple(t.split()[k : k + 5]) for k in range(len(t.split()) - 4)} for i, t in template_texts.items()}
+    wanted = plain_classes(sets, 80)
+    rows = spark.createDataFrame([(i, t, "s") for i, t in template_texts.items()], COLUMNS)
+    found = {r.doc_id: r.class_id for r in dart_minhash.near_duplicates(rows).collect()}
+    assert len(set(wanted.values())) > 5
+    assert sum(found[i] == wanted[i] for i in wanted) >= 0.97 * len(wanted)
+    # nothing is linked that all pairs leave apart
+    assert all(wanted[i] == wanted[found[i]] for i in wanted)
+
+
+@pytest.mark.parametrize("limit", [components.LINKS, 2])
+def test_components_of_chains_stars_and_rings(spark, limit):
+    chain = list(range(100, 160))
+    random.Random(1).shuffle(chain)
+    links = [*itertools.pairwise(chain), *[(7, i) for i in range(8, 30)], (31, 32), (32, 33), (33, 31), (40, 40)]
+    found = {r.id: r.label for r in components.components(spark.createDataFrame(links, "a long, b long"), limit).collect()}
+    assert found == {i: 100 for i in chain} | {i: 7 for i in range(7, 30)} | {i: 31 for i in (31, 32, 33)}
+
+
 def test_darts_agree_as_often_as_weighted_sets_do():
     elements = np.arange(300, dtype=np.uint64) * np.uint64(7919)
     left, right = np.random.default_rng(1).uniform(0.2, 3, (2, 300))

@@ -43,3 +43,20 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     path = scratch_path(frame.sparkSession, name)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def whole_runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches anew so that no run of equal numbers in a column is divided."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        values = batch.column(column).to_numpy()
+        changes = np.flatnonzero(values[1:] != values[:-1])
+        new = bool(waiting) and batch.num_rows > 0 and waiting[-1].column(column)[-1].as_py() != values[0]
+        cut = int(changes[-1]) + 1 if len(changes) else 0
+        if cut or new:
+            yield pa.concat_batches([*waiting, batch.slice(0, cut)])
+            waiting = []
+        if batch.num_rows:
+            waiting.append(batch.slice(cut))
+    if waiting:
+        yield pa.concat_batches(waiting)

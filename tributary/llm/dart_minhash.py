@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.common import saved, slices, whole_text
+from tributary.llm.common import slices, stored, whole_text
 from tributary.llm.linking import near_duplicate_classes
 from tributary.llm.words import mix, shingle_hashes
 from tributary.sources.tables import read_table
@@ -84,11 +84,11 @@ def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id"), found], ["id", "signature"])
 
 
-def near_duplicates(documents: DataFrame, least: float = 0.8) -> DataFrame:
+def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     """The class of near duplicates that each document belongs to: doc_id, class_id, class_size, kept.
 
-    Classes are what links between texts of at least ``least`` Jaccard likeness
-    connect, by their sets of five-word shingles. class_id is the smallest
+    Classes are what links between texts that are at least ``percent`` per cent
+    alike connect, by their sets of five-word shingles. class_id is the smallest
     doc_id of the class, and that document is kept. Shorter texts are one
     shingle; texts without words are alike only when equal; null is the empty
     text. A null doc_id is an id of its own that comes first. Rows that repeat
@@ -96,8 +96,9 @@ def near_duplicates(documents: DataFrame, least: float = 0.8) -> DataFrame:
     Other columns are ignored.
     """
     texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), whole_text())
-    signed = saved(texts.mapInArrow(sign, "id long, signature binary"))
-    classes = near_duplicate_classes(texts, signed, least).groupBy("id").agg(F.min("class_id").alias("class_id"))
+    signed = stored(texts.mapInArrow(sign, "id long, signature binary"), "signatures")
+    classes = stored(near_duplicate_classes(texts, signed, percent).groupBy("id").agg(F.min("class_id").alias("class_id")),
+                     "classes")
     sizes = classes.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size"))
     return classes.join(sizes, "class_id").select(
         F.nullif("id", F.lit(NO_ID)).alias("doc_id"), F.nullif("class_id", F.lit(NO_ID)).alias("class_id"),

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.common import saved, slices, whole_text
+from tributary.llm.common import slices, stored, whole_text
 from tributary.llm.linking import near_duplicate_classes
 from tributary.llm.words import shingle_hashes
 from tributary.sources.tables import read_table
@@ -54,10 +54,10 @@ def fingerprints(documents: DataFrame) -> DataFrame:
     return texts.mapInArrow(fingerprint, "id long, signature binary")
 
 
-def similar_documents(documents: DataFrame, least: float = 0.8) -> DataFrame:
-    """(id, class_id) of every document: classes that texts of at least ``least`` Jaccard likeness connect."""
+def similar_documents(documents: DataFrame, percent: int = 80) -> DataFrame:
+    """(id, class_id) of every document: classes that texts at least ``percent`` per cent alike connect."""
     texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), whole_text())
-    return near_duplicate_classes(texts, saved(fingerprints(documents)), least)
+    return near_duplicate_classes(texts, stored(fingerprints(documents), "fingerprints"), percent)
 
 
 def place(batches: Iterator[pa.RecordBatch], firsts: np.ndarray) -> Iterator[pa.RecordBatch]:

@@ -1,16 +1,17 @@
-"""From signatures to classes of near duplicates: banded buckets, checked links, connected components.
-
-No step pairs up a bucket's members. Each member is compared with the bucket's
-hub, the document that meets the most others over all buckets: an original is
-nearer to its copies than they are to each other. Where a bucket still holds
-several classes, each document outside the largest one is held against the
-bucket in blocks inside the tasks. Its nearest partners leave them first, and the
-next ones follow until none with a near signature is left.
+"""From shared buckets to checked links: which documents of a bucket are alike enough.
+
+Documents that meet in buckets, directly or through others, form a gathering. The
+documents of a gathering go to one task as sets of hashes, once each, and all of
+them are compared there exactly; only links that join them up leave the task.
+Large gatherings are first held against their hubs, the documents that meet the
+most others, since an original is nearer to its copies than they are to each
+other. Whatever that leaves outside the largest class is compared with the whole
+gathering, block by block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -18,17 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.common import saved
+from tributary.llm.common import stored, whole_runs
+from tributary.llm.components import components, join_up
 from tributary.llm.words import mix, shingle_hashes
 
 #: Signature coordinates that must be equal for two documents to share a bucket.
 BAND = 5
-#: Members of a bucket that are compared at once.
+#: Documents that are compared with each other at once.
 BLOCK = 1024
-#: How far below the wanted likeness a signature's own estimate may lie for its texts to be compared.
-MARGIN = 0.12
-#: Partners in a block that a document asks about at once, at most.
-PARTNERS = 64
+#: Set elements that are counted at once while documents are compared.
+COLUMNS = 4096
+
+Sets = Callable[[pa.Array], list[np.ndarray]]
 
 
 def band_keys(signatures: np.ndarray, band: int = BAND) -> np.ndarray:
@@ -51,156 +53,144 @@ def band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(keys.ravel())], ["id", "bucket"])
 
 
-def components(vertices: DataFrame, links: DataFrame) -> DataFrame:
-    """(id, label): the smallest id that each vertex is linked with, directly or not.
-
-    ``links`` has (a, b). Labels spread along links, and each round also jumps
-    to the label's own label, so chains shrink by half or more.
-    """
-    both = saved(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct())
-    labels = saved(vertices.select("id", F.col("id").alias("label")))
-    if both.isEmpty():
-        return labels
-    touched = saved(both.groupBy("a").agg(F.least("a", F.min("b")).alias("label")).withColumnRenamed("a", "id"))
-    while True:
-        near = both.join(touched, both["b"] == touched["id"]).groupBy("a").agg(F.min("label").alias("near"))
-        spread = touched.join(near, touched["id"] == near["a"]).select("id", "label", F.least("label", "near").alias("next"))
-        jump = touched.select(F.col("id").alias("next"), F.col("label").alias("root"))
-        moved = saved(spread.join(jump, "next").select("id", F.col("label").alias("old"), F.col("root").alias("label")))
-        touched = moved.select("id", "label")
-        if moved.where("old <> label").isEmpty():
-            break
-    return labels.drop("label").join(touched, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
-
-
-def jaccard(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Pairs of texts whose sets of five-word shingles are at least so similar."""
+def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
+    """The distinct five-word shingles of every text."""
+    shingles, at = shingle_hashes(texts)
+    return [np.unique(shingles[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)]
+
+
+def shared_elements(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many elements each set on the left shares with each on the right."""
+    elements, column = np.unique(np.concatenate([*left, *right]), return_inverse=True)
+    row = np.repeat(np.arange(len(left) + len(right)), [len(s) for s in (*left, *right)])
+    ours = row < len(left)
+    both = (np.bincount(column[ours], minlength=len(elements)) > 0) & (np.bincount(column[~ours], minlength=len(elements)) > 0)
+    place = np.cumsum(both) - 1
+    row, column = row[both[column]], place[column[both[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for begin in range(0, int(both.sum()), COLUMNS):
+        a, b = np.searchsorted(column, [begin, begin + COLUMNS])
+        held = np.zeros((len(left) + len(right), COLUMNS), np.float32)
+        held[row[a:b], column[a:b] - begin] = 1
+        shared += held[: len(left)] @ held[len(left) :].T
+    return shared
+
+
+def compare_cells(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links that join up what is alike in each cell: asking documents against answering ones, in blocks."""
+    for batch in whole_runs(batches, "cell"):
+        ids, asks, answers = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "asks", "answers"))
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in batch.column("elements")]
+        sizes = np.array([len(s) for s in sets])
+        cell = batch.column("cell").to_numpy()
+        bounds = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1], [True]]))
+        found: list[tuple[np.ndarray, np.ndarray]] = []
+        for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
+            asking, answering = begin + np.flatnonzero(asks[begin:end]), begin + np.flatnonzero(answers[begin:end])
+            links = []
+            for i in range(0, len(asking), BLOCK):
+                for j in range(0, len(answering), BLOCK):
+                    a, b = asking[i : i + BLOCK], answering[j : j + BLOCK]
+                    shared = shared_elements([sets[k] for k in a], [sets[k] for k in b])
+                    union = sizes[a][:, None] + sizes[b][None, :] - shared
+                    x, y = np.nonzero((100 * shared >= percent * union) & (ids[a][:, None] != ids[b][None, :]))
+                    links.append(join_up(ids[a[x]], ids[b[y]]))
+            if links:
+                found.append(join_up(*(np.concatenate(side) for side in zip(*links, strict=True))))
+        if found:
+            a, b = (np.concatenate(side) for side in zip(*found, strict=True))
+            yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
+
+
+def to_sets(batches: Iterator[pa.RecordBatch], sets: Sets) -> Iterator[pa.RecordBatch]:
+    """Texts as bytes of their sorted set elements, for every other column as it is."""
     for batch in batches:
-        for at in range(0, batch.num_rows, 256):
-            part = batch.slice(at, 256)
-            (left, i), (right, j) = shingle_hashes(part.column("text_a")), shingle_hashes(part.column("text_b"))
-            keep = []
-            for k in range(part.num_rows):
-                a, b = np.unique(left[i[k] : i[k + 1]]), np.unique(right[j[k] : j[k + 1]])
-                shared = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(shared >= least * (len(a) + len(b) - shared))
-            yield part.select(["a", "b"]).filter(pa.array(keep))
-
-
-def similar(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """Those of the (a, b) pairs whose texts are near duplicates by their shingles."""
-    first = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-    second = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(
-        partial(jaccard, least=least), "a long, b long")
-
-
-def nearest_outside(rows: pa.Table, least: float, begin: int, end: int) -> pa.Table:
-    """For each asking row, its partners of ranks ``begin`` to ``end`` whose classes are still apart from its own.
-
-    Partners are the answering rows of other first classes whose signatures are
-    near at all, the nearest first, so a row's ranks never change. Two documents
-    are partners only in the first bucket that they share, and of two that are
-    both outside the largest class only the smaller id asks, so each pair comes up
-    once. A row without ``b`` says that such partners are left beyond ``end``.
-    """
-    signatures = np.stack([np.frombuffer(s.as_buffer(), np.uint16) for s in rows["signature"]])
-    labels, firsts, ids, asks, outside = (rows[c].to_numpy() for c in ("label", "first", "id", "asks", "outside"))
-    bucket = rows["bucket"][0].as_py()
-    answering = np.flatnonzero(~asks)
-    answering = answering[np.argsort(ids[answering])]
-    near, found = signatures[answering], []
-    band = int((band_keys(signatures[:1])[0] == bucket).argmax())
-    for k in np.flatnonzero(asks) if len(answering) else []:
-        same = near == signatures[k]
-        equal = same.mean(axis=1)
-        partners = np.flatnonzero((equal >= least) & (firsts[answering] != firsts[k])
-                                  & (~outside[answering] | (ids[answering] > ids[k])))
-        partners = partners[~same[partners, : band * BAND].reshape(len(partners), band, BAND).all(axis=2).any(axis=1)]
-        partners = answering[partners[np.argsort(-equal[partners], kind="stable")]]
-        apart = labels[partners] != labels[k]
-        found += [(ids[k], b) for b in ids[partners[begin:end][apart[begin:end]]]]
-        if apart[end:].any():
-            found.append((ids[k], None))
-    return pa.table({"bucket": pa.array([bucket] * len(found), pa.int64()), "a": pa.array([a for a, _ in found], pa.int64()),
-                     "b": pa.array([b for _, b in found], pa.int64())})
-
-
-def unsettled_members(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """(bucket, id, first, blocks, outside, asks) of the buckets with more than one class; ``first`` is the class so far.
-
-    Documents outside a bucket's largest class ask; all its documents answer.
-    """
-    placed = members.select("bucket", "id").join(labels.withColumnRenamed("label", "first"), "id")
-    classes = placed.groupBy("bucket", "first").agg(F.count(F.lit(1)).alias("n"))
-    mixed = (classes.groupBy("bucket").agg(F.max_by("first", F.struct("n", "first")).alias("main"),
-                                           F.count(F.lit(1)).alias("classes"), F.sum("n").alias("size"))
-             .where("classes > 1 AND size > 2"))
-    return placed.join(mixed, "bucket").select(
-        "bucket", "id", "first", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"),
-        (F.col("first") != F.col("main")).alias("outside")).withColumn("asks", F.col("outside"))
-
-
-def unsettled_pairs(unsettled: DataFrame, labels: DataFrame, signatures: DataFrame, least: float,
-                    begin: int, end: int) -> DataFrame:
-    """Candidate pairs (bucket, a, b) of the given ranks; ``b`` is null where ``a`` has more partners in the bucket.
-
-    Both sides are dealt out in blocks, so no task gets a whole bucket.
-    """
-    rows = unsettled.join(labels, "id").join(signatures, "id")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    columns = ["bucket", "asks", "asked", "answering", "id", "first", "outside", "label", "signature"]
-    asks = rows.where("asks").withColumn("asked", own).withColumn("answering", F.explode(every)).select(columns)
-    answers = rows.withColumn("asks", F.lit(False)).withColumn("answering", own).withColumn(
-        "asked", F.explode(every)).select(columns)
-    return asks.union(answers).groupBy("bucket", "asked", "answering").applyInArrow(
-        lambda part: nearest_outside(part, least, begin, end), "bucket long, a long, b long")
-
-
-def settled_labels(members: DataFrame, near: DataFrame, texts: DataFrame, links: DataFrame, least: float) -> DataFrame:
-    """Labels after every pair of near signatures in one bucket has been linked, found unlike, or joined by others.
-
-    A document first asks about its nearest partner. Whoever has partners left
-    asks about the next ones, four times as many each time up to ``PARTNERS``.
+        elements = pa.array([s.tobytes() for s in sets(batch.column("text"))], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("cells"), elements], ["id", "cells", "elements"])
+
+
+def compared(texts: DataFrame, cells: DataFrame, sets: Sets, percent: int) -> DataFrame:
+    """Links (a, b) within cells. ``cells`` has (id, cell, asks, answers); a text is read once for all its cells."""
+    cell = "struct<cell: long, asks: boolean, answers: boolean>"
+    placed = stored(cells.groupBy("id").agg(F.collect_list(F.struct("cell", "asks", "answers")).alias("cells")), "cells")
+    rows = texts.join(placed, "id").select("id", "cells", "text").mapInArrow(
+        partial(to_sets, sets=sets), f"id long, cells array<{cell}>, elements binary")
+    dealt = rows.select("id", "elements", F.inline("cells")).repartition("cell").sortWithinPartitions("cell")
+    return stored(dealt.mapInArrow(partial(compare_cells, percent=percent), "a long, b long"), "links")
+
+
+def hub_cells(members: DataFrame) -> DataFrame:
+    """Every document of a large gathering beside the hubs of its buckets, in blocks."""
+    met = members.groupBy("id").agg(F.sum("size").alias("met"))
+    hubs = members.join(met, "id").groupBy("bucket").agg(F.max_by("id", F.struct("met", -F.col("id"))).alias("hub"))
+    pairs = stored(members.join(hubs, "bucket").select("id", "hub").distinct(), "hubs")
+    blocks = pairs.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    cell = F.xxhash64("hub", "block").alias("cell")
+    answers = pairs.join(blocks, "hub").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks"))).select(
+        "id", cell, F.lit(False).alias("asks"), F.lit(True).alias("answers"))
+    return answers.union(blocks.withColumn("block", every).select(
+        F.col("hub").alias("id"), cell, F.lit(True).alias("asks"), F.lit(False).alias("answers")))
+
+
+def outside_cells(gatherings: DataFrame, links: DataFrame) -> DataFrame:
+    """All documents outside the largest class of their gathering beside all documents of it, in blocks."""
+    placed = gatherings.join(components(links).withColumnRenamed("label", "class"), "id", "left").withColumn(
+        "class", F.coalesce("class", "id"))
+    classes = placed.groupBy("label", "class").agg(F.count(F.lit(1)).alias("n"))
+    largest = classes.groupBy("label").agg(F.max_by("class", F.struct("n", "class")).alias("main"), F.sum("n").alias("all"),
+                                           (F.sum("n") - F.max("n")).alias("left")).where("left > 0")
+    rows = placed.join(largest, "label").select(
+        "label", "id", (F.col("class") != F.col("main")).alias("asks"), F.ceil(F.col("left") / BLOCK).alias("asked"),
+        F.ceil(F.col("all") / BLOCK).alias("answering"))
+
+    def dealt(own: str, other: str) -> list:
+        mine, theirs = F.pmod(F.xxhash64("id"), F.col(own)), F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
+        return [mine.alias(own), theirs.alias(other)]
+
+    cell = F.xxhash64("label", "asked", "answering").alias("cell")
+    asking = rows.where("asks").select("label", "id", *dealt("asked", "answering")).select(
+        "id", cell, F.lit(True).alias("asks"), F.lit(False).alias("answers"))
+    answering = rows.select("label", "id", *dealt("answering", "asked")).select(
+        "id", cell, F.lit(False).alias("asks"), F.lit(True).alias("answers"))
+    return asking.union(answering)
+
+
+def linked(members: DataFrame, texts: DataFrame, sets: Sets, percent: int) -> DataFrame:
+    """(id, label) of all documents that are linked with another one.
+
+    ``members`` has (bucket, id) and ``texts`` (id, text). Two documents are
+    linked if their sets share at least ``percent`` per cent of their union and
+    some bucket holds both; label is the smallest id that links lead to.
     """
-    labels = components(near.select("id"), links)
-    unsettled = saved(unsettled_members(members, labels))
-    begin, count = 0, 1
-    while True:
-        found = saved(unsettled_pairs(unsettled, labels, near, least - MARGIN, begin, begin + count))
-        more = saved(similar(found.where("b IS NOT NULL").select("a", "b"), texts, least))
-        if not more.isEmpty():
-            links = links.union(more)
-            labels = components(near.select("id"), links)
-        left = found.where("b IS NULL").select("bucket", F.col("a").alias("id"), F.lit(True).alias("open")).distinct()
-        if left.isEmpty():
-            return labels
-        unsettled = saved(unsettled.join(left.select("bucket").distinct(), "bucket", "left_semi")
-                          .join(left, ["bucket", "id"], "left").withColumn("asks", F.col("open").isNotNull()).drop("open"))
-        begin, count = begin + count, min(4 * count, PARTNERS)
-
-
-def near_duplicate_classes(texts: DataFrame, signatures: DataFrame, least: float = 0.8) -> DataFrame:
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("head")).where("size > 1")
+    shared = stored(members.join(sizes, "bucket"), "members")
+    gathered = components(shared.select(F.col("id").alias("a"), F.col("head").alias("b")))
+    many = gathered.groupBy("label").agg((F.count(F.lit(1)) > BLOCK).alias("large"))
+    gatherings = stored(gathered.join(many, "label"), "gatherings")
+    small = gatherings.where("NOT large").select(
+        "id", F.xxhash64("label").alias("cell"), F.lit(True).alias("asks"), F.lit(True).alias("answers"))
+    large = gatherings.where("large").select("label", "id")
+    if large.isEmpty():
+        return components(compared(texts, small, sets, percent))
+    crowd = stored(shared.join(large.select("id"), "id", "left_semi"), "crowd")
+    links = compared(texts, small.union(hub_cells(crowd)), sets, percent)
+    return components(links.union(compared(texts, outside_cells(large, links), sets, percent)))
+
+
+def near_duplicate_classes(texts: DataFrame, signatures: DataFrame, percent: int = 80) -> DataFrame:
     """(id, class_id) for every row of ``signatures``; class_id is the smallest id of the class.
 
     ``texts`` has (id, text) and ``signatures`` (id, signature), the bytes of
     16-bit coordinates. Documents with equal signatures form one class at once;
-    all other links join texts whose sets of shingles are at least ``least``
-    alike. A class is everything that links connect.
+    all other links join texts whose sets of shingles are at least ``percent``
+    per cent alike. A class is everything that links connect.
     """
     owners = signatures.groupBy("signature").agg(F.min("id").alias("owner"))
     owned = signatures.join(owners, "signature").select("id", "owner")
-    heads = saved(owners.withColumnRenamed("owner", "id"))
-    buckets = heads.mapInArrow(band_rows, "id long, bucket long")
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = saved(buckets.join(shared, "bucket"))
-    scores = members.groupBy("id").agg(F.sum("size").alias("met"))
-    hubs = members.join(scores, "id").groupBy("bucket").agg(F.max_by("id", F.struct("met", -F.col("id"))).alias("b"))
-    pairs = members.join(hubs, "bucket").select(F.col("id").alias("a"), "b").where("a <> b").distinct()
-    compared = saved(texts.join(scores, "id", "left_semi"))
-    near = saved(heads.join(scores, "id", "left_semi"))
-    links = saved(similar(pairs, compared, least))
-    labels = settled_labels(members, near, compared, links, least)
+    members = owners.withColumnRenamed("owner", "id").mapInArrow(band_rows, "id long, bucket long")
+    labels = linked(members, texts, shingle_sets, percent)
     found = owned.join(labels.withColumnRenamed("id", "owner"), "owner", "left")
     return found.select("id", F.coalesce("label", "owner").alias("class_id"))
