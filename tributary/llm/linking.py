@@ -115,7 +115,8 @@ def compared(texts: DataFrame, cells: DataFrame, sets: Sets, percent: int) -> Da
     """Links (a, b) within cells. ``cells`` has (id, cell, asks, answers); a text is read once for all its cells."""
     cell = "struct<cell: long, asks: boolean, answers: boolean>"
     placed = stored(cells.groupBy("id").agg(F.collect_list(F.struct("cell", "asks", "answers")).alias("cells")), "cells")
-    rows = texts.join(placed, "id").select("id", "cells", "text").mapInArrow(
+    # a text table never fits a broadcast at full size, so the join is alike at every size
+    rows = texts.join(placed.hint("merge"), "id").select("id", "cells", "text").mapInArrow(
         partial(to_sets, sets=sets), f"id long, cells array<{cell}>, elements binary")
     dealt = rows.select("id", "elements", F.inline("cells")).repartition("cell").sortWithinPartitions("cell")
     return stored(dealt.mapInArrow(partial(compare_cells, percent=percent), "a long, b long"), "links")
