@@ -89,13 +89,11 @@ def word_hashes(texts: pa.Array, kinds: np.ndarray = WORDS, lower: bool = True)
     return span_hashes(raw, first, last), np.searchsorted(first, starts)
 
 
-def shingle_hashes(texts: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
+def run_hashes(words: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words, repeats included, and the index of each text's first run.
 
-    A text of fewer words is one run of all its words; a text without words is
-    one run that only an equal text shares.
+    A text of fewer words is one run of all its words; one without words is a run of its own kind.
     """
-    words, at = word_hashes(texts)
     counts = np.diff(at)
     runs = np.maximum(counts - size + 1, 1)
     bounds = np.concatenate([[0], np.cumsum(runs)]).astype(np.int64)
@@ -107,7 +105,17 @@ def shingle_hashes(texts: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarr
     for j in range(size):
         step = mix(out + padded[begin + j] + np.uint64(j + 1))
         out = step if (counts >= size).all() else np.where(length > j, step, out)
-    for k in np.flatnonzero(counts == 0):
+    return out, bounds
+
+
+def shingle_hashes(texts: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``size`` words of every text, as of ``run_hashes``.
+
+    The run of a text without words is one that only an equal text shares.
+    """
+    words, at = word_hashes(texts)
+    out, bounds = run_hashes(words, at, size)
+    for k in np.flatnonzero(np.diff(at) == 0):
         raw, _ = text_bytes(texts[k : k + 1])
         out[bounds[k]] = span_hashes(raw, np.array([0]), np.array([len(raw)]))[0]
     return out, bounds
