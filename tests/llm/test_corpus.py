@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import hashlib
 import itertools
+import math
 import os
 import random
 import re
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tributary.llm import (bwt, chat, components, dart_minhash, exact_dedup, fingerprints, language_model, linking, mixing,
-                           packing, personal_data, quality, repeats)
+                           packing, personal_data, quality, repeats, shingle_join)
 
 COLUMNS = "doc_id long, text string, source string"
 
@@ -40,7 +41,7 @@ OPERATORS = {
     "repeats": repeats.remove_repeats, "exact": exact_dedup.exact_duplicates, "mixing": mixing.mix_sources,
     "near": dart_minhash.near_duplicates, "fingerprints": fingerprints.edited_likeness,
     "similar": fingerprints.similar_documents, "language_model": language_model.pseudo_likelihood,
-    "personal_data": personal_data.personal_data,
+    "personal_data": personal_data.personal_data, "shingles": shingle_join.shingle_components,
     "quality": lambda docs: quality.quality_scores(docs, np.zeros(quality.BUCKETS)),
     "packing": lambda docs: packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")),
 }
@@ -198,6 +199,26 @@ def test_texts_from_a_template_are_classed_as_by_all_pairs(spark, monkeypatch, t
     assert all(wanted[i] == wanted[found[i]] for i in wanted)
 
 
+@pytest.mark.parametrize("block", [linking.BLOCK, 16])
+def test_shingle_components_equal_all_pairs(spark, monkeypatch, template_texts, block):
+    monkeypatch.setattr(linking, "BLOCK", block)
+    chooser = random.Random(23)
+    tail = " ".join(words(24, 12))
+    # a passage that many share, texts of few words, other cases of letters and other white space
+    texts = template_texts | {i + 200: f"{' '.join(words(i + 50, chooser.randint(1, 40)))} {tail}" for i in range(60)}
+    texts |= {i + 300: " ".join(chooser.choices("aB", k=chooser.randint(0, 6))) for i in range(40)}
+    texts |= {i + 400: texts[i].upper().replace("É", "é").replace(" ", "\t\x0b") for i in range(10)}
+    sets = {}
+    for i, text in texts.items():
+        own = [w for w in re.split(r"[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text)) if w]
+        sets[i] = {tuple(own[k : k + 4]) for k in range(max(len(own) - 3, 1))} if own else set()
+    rows = spark.createDataFrame([(i, t, "s") for i, t in texts.items()], COLUMNS).repartition(4)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.shingle_components(rows).collect()}
+    wanted = plain_classes(sets, 85)
+    assert len(set(wanted.values())) < len(wanted) - 30
+    assert found == {i: (len(sets[i]), wanted[i]) for i in texts}
+
+
 @pytest.mark.parametrize("limit", [components.LINKS, 2])
 def test_components_of_chains_stars_and_rings(spark, limit):
     chain = list(range(100, 160))
@@ -239,20 +260,80 @@ def test_shuffled_words_are_less_likely(spark):
     assert found[99] < found[0]
 
 
-def test_words_in_one_place_share_its_probability(spark):
-    texts = [" ".join(f"w{i}" for i in range(3000) if i % 7 >= k) for k in range(7)]
-    known = language_model.vocabulary(spark.createDataFrame([(t,) for t in texts], "text string"))
-    tokens, _, shares, _ = language_model.contexts(pa.array(texts[:1]), known)
-    assert np.allclose(np.bincount(tokens, np.exp(shares), language_model.VOCABULARY), 1, atol=1e-4)
-    assert len(set(shares[tokens == tokens.max()].tolist())) > 1
+def plain_log_chance(network: list, place: int, near: list[int]) -> float:
+    """The log-probability of a place, one number at a time."""
+    inputs, to_class, class_terms, to_place, place_terms = network
+    hidden = [math.tanh(sum(float(inputs[k][n][w]) for k, n in enumerate(near))) for w in range(language_model.WIDTH)]
+    total, own = 0.0, place % language_model.CLASSES
+    for weights, terms, wanted in ((to_class, class_terms, own), (to_place[own], place_terms[own], place // language_model.CLASSES)):
+        logits = [sum(h * float(weights[w][c]) for w, h in enumerate(hidden)) + float(terms[c]) for c in range(len(terms))]
+        total += logits[wanted] - math.log(sum(map(math.exp, logits)))
+    return total
+
+
+def test_likelihoods_equal_plain_sums(spark, monkeypatch):
+    trained = []
+    train = language_model.train
+
+    def kept(texts, frequent):
+        trained.append((train(texts, frequent), frequent.tolist()))
+        return trained[-1][0]
+
+    monkeypatch.setattr(language_model, "train", kept)
+    # more words than there are places of their own; some of the rest repeat
+    texts = [" ".join(f"w{i}" for i in range(5000) if i % 7 >= k) for k in range(1, 7)] + ["w6 w13, w4998 once", "once", ""]
+    found = {r.doc_id: r for r in language_model.pseudo_likelihood(
+        spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], COLUMNS)).collect()}
+    network, frequent = trained[0]
+    hashed = [language_model.word_hashes(pa.array([t]), language_model.WORDS_AND_SIGNS)[0].tolist() for t in texts]
+    counts = collections.Counter(w for text in hashed for w in text)
+    place = dict(zip(counts, language_model.places(np.array(list(counts), np.uint64), np.array(frequent, np.uint64)).tolist(), strict=True))
+    totals = collections.Counter()
+    for word, n in counts.items():
+        totals[place[word]] += n
+    assert all(place[w] == k for k, w in enumerate(frequent)) and max(totals) >= language_model.RARE
+    for i in (6, 7, 8):
+        wanted = 0.0
+        for at, word in enumerate(hashed[i]):
+            near = [place[hashed[i][at + step]] if 0 <= at + step < len(hashed[i]) else language_model.VOCABULARY
+                    for step in language_model.NEIGHBOURS]
+            wanted += plain_log_chance(network, place[word], near) + math.log(counts[word] / totals[place[word]])
+        assert found[i].n_words == len(hashed[i]) and found[i].log_likelihood == pytest.approx(wanted, rel=1e-4)
+
+
+def test_training_follows_the_slope(monkeypatch):
+    random = np.random.default_rng(7)
+    network = [w.astype(np.float64) for w in language_model.new_network()]
+    tokens = random.integers(0, language_model.VOCABULARY, 40).astype(np.int16)
+    near = random.integers(0, 50, (4, 40)).astype(np.int16)
+    before = [w.copy() for w in network]
+    squares = [np.zeros(network[0].shape[:2]), *map(np.zeros_like, network[1:])]
+    language_model.fit(network, squares, tokens, near)
+    for part, square in enumerate(squares):
+        at = np.unravel_index(square.argmax(), square.shape)
+        if part == 0:  # the root of a vector's mean square slope
+            slopes = [_slope(before, 0, (*at, w), tokens, near) for w in range(language_model.WIDTH)]
+            assert square[at] == pytest.approx(np.mean(np.square(slopes)), rel=1e-2)
+        else:
+            slope = _slope(before, part, at, tokens, near)
+            assert square[at] == pytest.approx(slope**2, rel=1e-2) and (network[part][at] < before[part][at]) == (slope > 0)
+
+
+def _slope(network: list, part: int, at: tuple, tokens: np.ndarray, near: np.ndarray) -> float:
+    """How fast the mean loss rises with one weight."""
+    losses = []
+    for step in (1e-2, -1e-2):
+        moved = [w.copy() for w in network]
+        moved[part][at] += step
+        losses.append(-language_model.log_chances(moved, tokens, near).mean())
+    return (losses[0] - losses[1]) / 2e-2
 
 
 def test_every_word_is_a_training_target(monkeypatch):
     targets = []
     monkeypatch.setattr(language_model, "fit", lambda network, squares, tokens, near: targets.extend(tokens))
     text = pa.RecordBatch.from_pydict({"text": [" ".join(words(12, 3000))]})
-    known = (np.zeros(0, np.uint64), np.zeros(0, np.int16), np.zeros(0, np.float32), np.zeros(language_model.VOCABULARY, np.float32))
-    list(language_model.fit_part(iter([text]), type("Shared", (), {"value": known})))
+    list(language_model.fit_part(iter([text]), np.zeros(0, np.uint64)))
     assert len(targets) == 3000
 
 
