@@ -9,6 +9,7 @@ import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -353,3 +354,50 @@ def test_written_addresses_are_found_at_every_place():
     found = personal_data.learned_spans(pa.array(texts))
     assert found == {n: [(t.index(address), t.index(address) + len(address), 0)] for n, t in enumerate(texts)}
     assert all(personal_data.learned_spans(pa.array([t])) == {0: found[n]} for n, t in enumerate(texts))
+
+
+def test_the_time_for_personal_data_grows_with_the_text():
+    # made up: numbers in the reserved example range
+    text = "call (020) 555-0134 or write to 192.0.2.7 é " * 20_000
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": [text, text[:440]]})
+    begin = time.perf_counter()
+    found = pa.Table.from_batches(personal_data.find_spans(iter([batch]))).to_pylist()
+    assert time.perf_counter() - begin < 60
+    for kind in ("exact", "added"):
+        assert len(found[0][kind]) == 20_000
+        assert found[0][kind][:10] == found[1][kind]
+
+
+def test_overlapping_spans_give_way():
+    chooser = random.Random(6)
+    for _ in range(500):
+        known = [(a, a + chooser.randint(1, 9), 0) for a in sorted(chooser.sample(range(60), 6))]
+        cuts = sorted(chooser.sample(range(70), 12))
+        spans = [(a, b, 0) for a, b in zip(cuts[::2], cuts[1::2], strict=True)]
+        assert personal_data.apart_from(spans, known) == [s for s in spans if all(s[1] <= a or b <= s[0] for a, b, _ in known)]
+
+
+def test_labels_are_the_likeliest_of_all_sequences():
+    scores = np.random.default_rng(8).normal(size=(20, 5, 4))
+    move = np.random.default_rng(9).normal(size=(4, 4))
+    found = personal_data.viterbi(scores, move, np.ones((20, 5), bool))
+    for own, labels in zip(scores, found.tolist(), strict=True):
+        wanted = max(itertools.product(range(4), repeat=5), key=lambda way: sum(own[t, k] for t, k in enumerate(way)) + sum(
+            move[a, b] for a, b in itertools.pairwise(way)))
+        assert tuple(labels) == wanted
+
+
+@pytest.mark.parametrize("held", [exact_dedup.HELD_BYTES, 50])
+def test_texts_in_one_trie_are_counted_right(monkeypatch, held):
+    monkeypatch.setattr(exact_dedup, "HELD_BYTES", held)
+    chooser = random.Random(10)
+    texts = ["".join(chooser.choice("ab ") for _ in range(chooser.randint(0, 8))) for _ in range(400)]
+    folded = pa.Table.from_batches(exact_dedup.fold_documents(iter([pa.RecordBatch.from_pydict(
+        {"doc_id": list(range(400)), "text": texts})])))
+    dealt = folded.sort_by([("length", "ascending"), ("content", "ascending")]).to_batches(max_chunksize=37)
+    rows = pa.Table.from_batches(exact_dedup.merge_owners(iter(dealt))).to_pylist()
+    groups = collections.defaultdict(list)
+    for i, text in enumerate(texts):
+        groups[hashlib.sha256(text.replace(" ", "").encode()).hexdigest()].append((-len(text), i))
+    assert sorted((r["text_sha256"], r["keep_id"], r["group_size"]) for r in rows) == sorted(
+        (k, min(g)[1], len(g)) for k, g in groups.items())

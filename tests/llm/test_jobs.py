@@ -156,3 +156,19 @@ def test_pipeline_keeps_one_of_each_text(spark, tables, texts):
     assert long and all(i in near and i + 200 not in near for i in long)
     pieces = corpus_pipeline.run(spark, tables)
     assert {r.doc_id for r in pieces.select("doc_id").distinct().collect()} <= near
+
+
+def test_pipeline_stages_take_odd_documents(spark, tables):
+    rows = [(1, "one text that is here twice", 1), (1, "another text of the same id", 2), (2, "one text that  is here twice", 3),
+            (None, "no id", 4), (None, "no  id", 5), (3, None, 6), (4, "", 7)]
+    odd = spark.createDataFrame(rows, "doc_id long, text string, n_chars long").selectExpr(
+        "*", "'en' AS lang", "'a' AS source", "'x' AS kept", "'x' AS size", "'x' AS id")
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, odd.where("false"), tables).collect() == [], name
+        found = stage(spark, odd, tables)
+        if name != "packing":
+            assert found.columns == odd.columns, name
+            # mixing draws how often each document comes; no other stage adds rows
+            assert found.count() <= len(rows) or name == "source mixing", name
+    kept = corpus_pipeline.drop_exact_duplicates(spark, odd, tables).collect()
+    assert sorted((r.n_chars for r in kept)) in ([2, 3, 5, 6], [2, 3, 5, 7])

@@ -83,8 +83,9 @@ class RadixTrie:
             stack += [(prefix + label, child) for label, child in edges.values()]
 
 
-def _owned(tries: dict[tuple[int, int], RadixTrie]) -> Iterator[pa.RecordBatch]:
-    rows = [(*key, body, *end) for key, trie in tries.items() for body, end in trie.items()]
+def owned_texts(trie: RadixTrie) -> Iterator[pa.RecordBatch]:
+    """A row for every text of a trie, with the length and content hash that it is dealt out by."""
+    rows = [(len(body), xxhash.xxh3_64_intdigest(body) - (1 << 63), body, *end) for body, end in trie.items()]
     kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
     names = ["length", "content", "body", "points", "keep_id", "group_size"]
     if rows:
@@ -94,46 +95,43 @@ def _owned(tries: dict[tuple[int, int], RadixTrie]) -> Iterator[pa.RecordBatch]:
 
 def fold_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each text of a task, or more if it had to hand on its subtrees in between."""
-    tries: dict[tuple[int, int], RadixTrie] = {}
-    held = 0
+    trie, held = RadixTrie(), 0
     for batch in batches:
         points = pc.utf8_length(batch.column("text")).to_pylist()
         for doc_id, text, n in zip(batch.column("doc_id").to_pylist(), batch.column("text"), points, strict=True):
             body = text.as_buffer().to_pybytes().translate(None, SPACES)
-            key = (len(body), xxhash.xxh3_64_intdigest(body) - (1 << 63))
-            if tries.setdefault(key, RadixTrie()).insert(body, n, doc_id, 1):
+            if trie.insert(body, n, doc_id, 1):
                 held += len(body)
             if held > HELD_BYTES:
-                yield from _owned(tries)
-                tries, held = {}, 0
-    yield from _owned(tries)
+                yield from owned_texts(trie)
+                trie, held = RadixTrie(), 0
+    yield from owned_texts(trie)
 
 
 def merge_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by length and content hash into one row per text; a subtree leaves as soon as it is complete."""
-    key, trie = None, RadixTrie()
-    done: list[tuple] = []
+    """One row per text from a partition's rows, which are sorted by length and content hash.
 
-    def out() -> pa.RecordBatch:
-        columns = list(zip(*done, strict=True)) or [(), (), ()]
+    All texts of the partition share a trie. Once it holds enough, its subtrees
+    are complete as soon as the next length or hash begins, and leave.
+    """
+    trie, held, last = RadixTrie(), 0, None
+
+    def complete() -> pa.RecordBatch:
+        rows = [(hashlib.sha256(body).hexdigest(), end[1], end[2]) for body, end in trie.items()]
         return pa.RecordBatch.from_arrays(
-            [pa.array(c, k) for c, k in zip(columns, [pa.string(), pa.int64(), pa.int64()], strict=True)],
+            [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.string(), pa.int64(), pa.int64()))],
             ["text_sha256", "keep_id", "group_size"])
 
-    def finish() -> None:
-        done.extend((hashlib.sha256(body).hexdigest(), end[1], end[2]) for body, end in trie.items())
-
     for batch in batches:
         columns = [batch.column(c).to_pylist() for c in ("length", "content", "points", "keep_id", "group_size")]
         for body, length, content, *end in zip(batch.column("body"), *columns, strict=True):
-            if (length, content) != key:
-                finish()
-                key, trie = (length, content), RadixTrie()
-            trie.insert(body.as_buffer().to_pybytes(), *end)
-        yield out()
-        done.clear()
-    finish()
-    yield out()
+            if held > HELD_BYTES and (length, content) != last:
+                yield complete()
+                trie, held = RadixTrie(), 0
+            last = (length, content)
+            if trie.insert(body.as_buffer().to_pybytes(), *end):
+                held += length
+    yield complete()
 
 
 def digest_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +149,7 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     Returns doc_id, keep_id, group_size, kept, text_sha256. The document with
     the most code points in its original text stays, then the smallest doc_id;
     a null doc_id comes last. Null texts are empty, and empty texts are equal.
-    Rows that repeat both doc_id and text are returned once, but count in
+    Rows that repeat a doc_id with equal texts are returned once, but count in
     group_size. Columns other than doc_id and text are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text())

@@ -254,6 +254,8 @@ def learned_spans(texts: pa.Array) -> dict[int, list[tuple[int, int, int]]]:
     if not len(marked):
         return {}
     owner = np.searchsorted(starts, first[marked], "right") - 1
+    # code points before each byte: all bytes count but those that continue one
+    points = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
     new = np.ones(len(marked), bool)
     new[1:] = (np.diff(marked) > 1) | (np.diff(labels[marked]) != 0) | (np.diff(owner) != 0)
     found: dict[int, list[tuple[int, int, int]]] = {}
@@ -262,12 +264,23 @@ def learned_spans(texts: pa.Array) -> dict[int, list[tuple[int, int, int]]]:
         text, start, end = int(owner[a]), first[marked[a]], last[marked[b - 1]]
         if labels[marked[a]] == 1 and not WRITTEN_ADDRESS.search(raw[start:end].tobytes().decode()):
             continue
-        before = len(raw[starts[text] : start].tobytes().decode())
-        found.setdefault(text, []).append(
-            (before, before + len(raw[start:end].tobytes().decode()), int(labels[marked[a]]) - 1))
+        begin = points[starts[text]]
+        found.setdefault(text, []).append((int(points[start] - begin), int(points[end] - begin), int(labels[marked[a]]) - 1))
     return found
 
 
+def apart_from(spans: list[tuple[int, int, int]], known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Those of the spans that overlap none of the known ones. Both are sorted; spans don't overlap each other."""
+    kept, at, reach = [], 0, 0
+    for span in spans:
+        while at < len(known) and known[at][0] < span[1]:
+            reach = max(reach, known[at][1])
+            at += 1
+        if reach <= span[0]:
+            kept.append(span)
+    return kept
+
+
 def find_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Exact and added spans of every text."""
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
@@ -278,8 +291,7 @@ def find_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         learned = learned_spans(batch.column("text"))
         exact = [exact_spans(text) for text in batch.column("text").to_pylist()]
-        added = [[s for s in learned.get(i, ()) if all(s[1] <= a or b <= s[0] for a, b, _ in known)]
-                 for i, known in enumerate(exact)]
+        added = [apart_from(learned.get(i, []), known) for i, known in enumerate(exact)]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(map(named, exact), kind), pa.array(map(named, added), kind)],
             ["doc_id", "exact", "added"])
