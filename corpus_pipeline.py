@@ -37,12 +37,22 @@ def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text, white space aside; of rows that repeat doc_id and text, one stays."""
-    return _chosen(docs, exact_duplicates(docs)).dropDuplicates(["_kept", "text"]).select(docs.columns)
+    """One document of each text, white space aside.
+
+    Rows are told apart by doc_id and text, so of two rows with one doc_id each
+    stays or goes by its own text. Of rows with one doc_id whose texts differ in
+    white space alone, the longest stays.
+    """
+    kept = exact_duplicates(docs).where("kept").select(F.coalesce("doc_id", F.lit(NO_ID)).alias("_id"), F.col("text_sha256").alias("_text"))
+    bare = F.translate(F.coalesce("text", F.lit("")), " \t\n\x0b\x0c\r", "")
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("_id"), F.sha2(bare, 256).alias("_text"),
+                       F.struct(*docs.columns).alias("_row"), F.struct(F.length("text"), "text").alias("_size"))
+    chosen = rows.join(kept, ["_id", "_text"], "left_semi").groupBy("_id", "_text").agg(F.max_by("_row", "_size").alias("_row"))
+    return chosen.select("_row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near duplicates."""
+    """One document of each class of near duplicates; rows that repeat a doc_id are one document."""
     return _chosen(docs, near_duplicates(docs)).select(docs.columns)
 
 
