@@ -6,10 +6,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.words import text_bytes
 from tributary.session import checkpoint_root, scratch_path
 
 
@@ -30,7 +30,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of each piece hold about ``limit`` bytes, or one text if that is longer."""
     for batch in batches:
-        _, starts = text_bytes(batch.column(column))
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        starts = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
         at = 0
         while at < batch.num_rows:
             to = max(at + 1, int(np.searchsorted(starts, starts[at] + limit, "right")) - 1)

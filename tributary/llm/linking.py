@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.common import stored, whole_runs
+from tributary.llm.common import slices, stored, whole_runs
 from tributary.llm.components import components, join_up
 from tributary.llm.words import mix, shingle_hashes
 
@@ -106,7 +106,7 @@ def compare_cells(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[p
 
 def to_sets(batches: Iterator[pa.RecordBatch], sets: Sets) -> Iterator[pa.RecordBatch]:
     """Texts as bytes of their sorted set elements, for every other column as it is."""
-    for batch in batches:
+    for batch in slices(batches, limit=1 << 20):
         elements = pa.array([s.tobytes() for s in sets(batch.column("text"))], pa.binary())
         yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("cells"), elements], ["id", "cells", "elements"])
 
