@@ -151,7 +151,7 @@ def test_replayed_batch_replaces_its_own_top_products(spark, scratch):
 
 def test_superseded_versions_are_deleted(spark, scratch):
     from tributary.streaming.runtime import VersionedTable
-    table = VersionedTable(f"{scratch}/t", ["client_id"], compact_every=5)
+    table = VersionedTable(f"{scratch}/t", ["client_id"], compact_every=5, keep_seconds=0)
     for batch_id in range(40):
         table.write(spark.createDataFrame([(batch_id % 7, batch_id)], "client_id long, value long").coalesce(1), batch_id)
         assert len([f for f in os.listdir(f"{scratch}/t") if f.startswith("batch_id=")]) <= 10
@@ -159,6 +159,17 @@ def test_superseded_versions_are_deleted(spark, scratch):
     assert len([f for f in os.listdir(f"{scratch}/t-snapshots") if f.startswith("upto=")]) <= 2
 
 
+def test_a_reader_stays_open_across_snapshots(spark, scratch):
+    from tributary.streaming.runtime import VersionedTable
+    table, reader = (VersionedTable(f"{scratch}/t", ["client_id"], compact_every=3) for _ in range(2))
+    wanted = {}
+    for batch_id in range(14):
+        wanted[batch_id % 5 if batch_id > 6 else batch_id] = batch_id
+        table.write(spark.createDataFrame([(list(wanted)[-1] if batch_id <= 6 else batch_id % 5, batch_id)],
+                                          "client_id long, value long").coalesce(1), batch_id)
+        assert {r.client_id: r.value for r in reader.read(spark).collect()} == wanted
+
+
 def test_last_batch_is_replayed_after_a_lost_commit(spark, scratch):
     feed = spark.createDataFrame(_orders(200), ORDER_RECORD)
     feed.repartition(3).write.parquet(f"{scratch}/source")

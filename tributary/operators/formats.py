@@ -158,28 +158,23 @@ def parse_envelopes(requests: DataFrame) -> DataFrame:
     string keeps its quotes. The key part is optional, but
     must be such an object if it is there.
     """
-    v = js.parse_json_value("body")
-    val = js.member(v, "value")
-    key = js.member(v, "key")
-    has_key = key.isNotNull()
-
-    def envelope_ok(part):
-        return js.is_object(part) & js.member(part, "data").isNotNull()
-
-    def part_type(part):
-        return F.when(js.is_string(js.member(part, "type")), F.variant_get(part, "$.type", "string"))
-
+    # each step is a column of its own, so that a body is parsed once
+    parsed = requests.withColumn("__v", js.parse_json_value("body")).withColumns(
+        {"__value": js.member(F.col("__v"), "value"), "__key": js.member(F.col("__v"), "key")})
+    for part in ("value", "key"):
+        own = F.col(f"__{part}")
+        data, kind = js.member(own, "data"), js.member(own, "type")
+        parsed = parsed.withColumns({f"__{part}_data": data, f"__{part}_json": F.coalesce(
+            js.is_string(kind) & (F.variant_get(own, "$.type", "string") == "JSON"), F.lit(False))})
+    v, key = F.col("__v"), F.col("__key")
     error = (F.when(v.isNull(), F.lit(NOT_JSON))
-             .when(~js.is_object(v) | js.is_absent_or_null(val) | ~envelope_ok(val), F.lit(NO_VALUE))
-             .when(F.coalesce(part_type(val) != "JSON", F.lit(True)), F.lit(UNSUPPORTED_TYPE))
-             .when(has_key & ~envelope_ok(key), F.lit(UNSUPPORTED_TYPE))
-             .when(has_key & F.coalesce(part_type(key) != "JSON", F.lit(True)), F.lit(UNSUPPORTED_TYPE)))
-    good = error.isNull()
-    return requests.select(
-        "request_id", "topic",
-        F.when(good & has_key, js.json_text(js.member(key, "data"))).alias("key"),
-        F.when(good, js.json_text(js.member(val, "data"))).alias("value"),
-        error.alias("error"))
+             .when(~js.is_object(v) | F.col("__value_data").isNull(), F.lit(NO_VALUE))
+             .when(~F.col("__value_json"), F.lit(UNSUPPORTED_TYPE))
+             .when(key.isNotNull() & (F.col("__key_data").isNull() | ~F.col("__key_json")), F.lit(UNSUPPORTED_TYPE)))
+    good = F.col("error").isNull()
+    return parsed.withColumn("error", error).select(
+        "request_id", "topic", F.when(good, js.json_text(F.col("__key_data"))).alias("key"),
+        F.when(good, js.json_text(F.col("__value_data"))).alias("value"), "error")
 
 
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"

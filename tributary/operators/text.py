@@ -121,3 +121,42 @@ def article_keywords(lines: DataFrame, stop_tokens: DataFrame, k: int = 5) -> Da
     return (counts.join(holders, "word").crossJoin(articles).withColumn("score", score)
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("path", F.col("rank").cast("long").alias("rank"), "word", "occurrences", "score"))
+
+
+def word_places(lines: DataFrame) -> DataFrame:
+    """(word, path, place, line_no, pos) of every non-empty word; ``place`` counts through the whole article.
+
+    Words before a line are added up per block of lines first, so that an
+    article of very many lines is never counted through in one task.
+    """
+    split = lines.select("path", "line_no", non_empty(split_line("line", "delimiters")).alias("words"))
+    sizes = split.select("path", "line_no", F.floor(F.col("line_no") / 4096).alias("block"), F.size("words").cast("long").alias("n"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = sizes.groupBy("path", "block").agg(F.sum("n").alias("n")).select(
+        "path", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before_block"))
+    inside = Window.partitionBy("path", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.withColumn("before", F.coalesce(F.sum("n").over(inside), F.lit(0))).join(blocks, ["path", "block"]).select(
+        "path", "line_no", (F.col("before") + F.col("before_block")).alias("before"))
+    return split.join(before, ["path", "line_no"]).select(
+        "path", "line_no", "before", F.posexplode("words").alias("pos", "word")).select(
+        "word", "path", (F.col("before") + F.col("pos")).alias("place"), "line_no", F.col("pos").cast("long").alias("pos"))
+
+
+def write_word_index(lines: DataFrame, path: str) -> None:
+    """Store the places of all words, sorted by word, so that a search opens only the files with its words."""
+    word_places(lines).repartitionByRange("word", "path", "place").sortWithinPartitions("word", "path", "place").write.parquet(path)
+
+
+def find_phrases(index: DataFrame, phrases: list[str]) -> DataFrame:
+    """(phrase, path, line_no, pos) of every place where the words of a phrase follow one another."""
+    spark = index.sparkSession
+    given = spark.createDataFrame([(p,) for p in dict.fromkeys(phrases)], "phrase string").withColumn(
+        "words", non_empty(split_line("phrase", "delimiters")))
+    wanted = given.select("phrase", F.size("words").alias("length"), F.posexplode("words").alias("nth", "word"))
+    # the phrases are the caller's own list; their words as literals reach the scan
+    words = sorted({r.word for r in wanted.select("word").collect()})
+    met = index.where(F.col("word").isin(words)).join(F.broadcast(wanted), "word")
+    first = F.when(F.col("nth") == 0, F.struct("line_no", "pos"))
+    return met.groupBy("phrase", "length", "path", (F.col("place") - F.col("nth")).alias("start")).agg(
+        F.count(F.lit(1)).alias("n"), F.max(first).alias("first")).where("n = length").select(
+        "phrase", "path", "first.line_no", "first.pos")

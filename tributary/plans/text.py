@@ -193,3 +193,29 @@ scored AS (SELECT path, word, occurrences,
 ranked AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS rank FROM scored)
 SELECT path, rank, word, occurrences, score FROM ranked WHERE rank <= 5
 """
+
+
+#: Searched for unless other phrases are given.
+PHRASES = ["master", "the master", "master of the", "of the and"]
+
+
+def article_phrase_search_job(spark: SparkSession, tables_dir: str, phrases: list[str] = PHRASES) -> DataFrame:
+    """Index the articles' words, then find every place of the phrases from the index alone."""
+    path = scratch_path(spark, "word-index")
+    ops.write_word_index(articles(spark, tables_dir), path)
+    return ops.find_phrases(spark.read.parquet(path), phrases)
+
+
+ARTICLE_PHRASE_SEARCH_SQL = """
+    WITH words AS (
+        SELECT path, line_no, unnest(w) AS word, unnest(range(len(w))) AS pos
+        FROM (SELECT path, line_no, list_filter(regexp_split_to_array(line, '[ \\t\\n\\x0B\\f\\r,;]+'), lambda x: x <> '') AS w
+              FROM article_lines)),
+    ahead AS (
+        SELECT path, line_no, pos, list(word) OVER (
+            PARTITION BY path ORDER BY line_no, pos ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING) AS next FROM words),
+    phrases AS (
+        SELECT unnest(['master', 'the master', 'master of the', 'of the and']) AS phrase)
+    SELECT phrase, path, line_no, pos FROM ahead
+    JOIN phrases ON next[1:len(string_split(phrase, ' '))] = string_split(phrase, ' ')
+"""

@@ -10,6 +10,7 @@ readers take the latest version of each key.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -59,58 +60,53 @@ class VersionedTable:
 
     Every ``compact_every`` batches the current table is written once as a
     snapshot and a mark records it, so readers take that snapshot plus only
-    the later versions (pruned by ``batch_id``). Versions and snapshots that
-    this object wrote are deleted one snapshot after they were superseded, so
-    that a reader at work keeps its files, and neither the number of folders
-    nor the cost of a read grows with the age of a running stream.
+    the later versions (pruned by ``batch_id``). Every read looks the mark up,
+    so a reader may stay open as long as it likes. Versions and snapshots that
+    this object wrote are deleted once they have been superseded for
+    ``keep_seconds``, so a query that began on them has that long to finish.
     """
 
     MARK = T.StructType([T.StructField("upto", T.LongType())])
 
-    def __init__(self, path: str, keys: list[str], compact_every: int = 20):
+    def __init__(self, path: str, keys: list[str], compact_every: int = 20, keep_seconds: float = 600):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.compact_every = compact_every
         self.snapshots = f"{self.path}-snapshots"
         self.marks = f"{self.path}-snapshot-mark"
-        self._upto: int | None = None
-        self._mark_loaded = False
-        self._versions: set[int] = set()
-        self._snapshots: set[int] = set()
+        self.keep_seconds = keep_seconds
+        self._written: set[str] = set()
+        self._superseded: list[tuple[float, str]] = []
 
     def _snapshot_upto(self, spark: SparkSession) -> int | None:
-        """The batch the latest snapshot covers; read once, then kept up to date by ``write``."""
-        if not self._mark_loaded:
-            mark = load_mark(spark, self.marks)
-            self._upto = mark["upto"] if mark is not None else None
-            self._mark_loaded = True
-        return self._upto
+        """The batch that the latest snapshot covers."""
+        mark = load_mark(spark, self.marks)
+        return mark["upto"] if mark is not None else None
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
-        self._versions.add(batch_id)
+        version = f"{self.path}/batch_id={batch_id}"
+        rows.write.mode("overwrite").parquet(version)
+        self._written.add(version)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             spark = rows.sparkSession
             upto = self._snapshot_upto(spark)
             if upto is not None and upto >= batch_id:
                 return  # a replayed batch whose snapshot is already saved
             current = self.read(spark)
-            current.write.mode("overwrite").parquet(f"{self.snapshots}/upto={batch_id}")
+            snapshot = f"{self.snapshots}/upto={batch_id}"
+            current.write.mode("overwrite").parquet(snapshot)
             save_mark(spark, self.marks, self.MARK, (batch_id,))
-            self._snapshots.add(batch_id)
-            self._upto = batch_id
-            if upto is not None:
-                self._delete_before(spark, upto)
-
-    def _delete_before(self, spark: SparkSession, upto: int) -> None:
-        """Delete what this object wrote before the snapshot ``upto``, which is itself superseded now."""
-        old = [f"{self.path}/batch_id={b}" for b in self._versions if b <= upto]
-        old += [f"{self.snapshots}/upto={b}" for b in self._snapshots if b < upto]
-        for folder in old:
+            self._superseded += [(time.monotonic(), folder) for folder in sorted(self._written)]
+            self._written = {snapshot}
+            self._delete_old(spark)
+
+    def _delete_old(self, spark: SparkSession) -> None:
+        """Delete what this object wrote and what has been superseded for long enough."""
+        limit = time.monotonic() - self.keep_seconds
+        for _, folder in (s for s in self._superseded if s[0] <= limit):
             path = spark._jvm.org.apache.hadoop.fs.Path(folder)
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-        self._versions = {b for b in self._versions if b > upto}
-        self._snapshots = {b for b in self._snapshots if b >= upto}
+        self._superseded = [s for s in self._superseded if s[0] > limit]
 
     def versions(self, spark: SparkSession) -> DataFrame | None:
         try:
@@ -125,11 +121,11 @@ class VersionedTable:
         replayed batch doesn't read the version that it replaces.
         """
         all_rows = self.versions(spark)
+        upto = self._snapshot_upto(spark)
         if all_rows is None:
-            return None
+            return None if upto is None else spark.read.parquet(f"{self.snapshots}/upto={upto}")
         if before is not None:
             all_rows = all_rows.where(F.col("batch_id") < before)
-        upto = self._snapshot_upto(spark)
         if upto is not None:
             snapshot = (spark.read.parquet(f"{self.snapshots}/upto={upto}")
                         .withColumn("batch_id", F.lit(upto).cast(all_rows.schema["batch_id"].dataType)))
