@@ -212,3 +212,15 @@ def test_framed_orders_give_the_batch_results(spark, scratch):
         best.setdefault(r.client_id, []).append((r.product_id, r.product_count))
     assert {c: [tuple(p) for p in r.top_products] for c, r in found.items()} == {c: best.get(c, []) for c in found}
     assert [r.error for r in spark.read.parquet(f"{scratch}/orders").where("error IS NOT NULL").collect()] == ["null value"]
+
+
+def test_each_late_order_raises_one_alert(spark, scratch):
+    made_up = [(*row[:4], row[4] + dt.timedelta(days=15 * (row[0] % 3)), *row[5:]) for row in _orders(200)]
+    resent = [(*row[:8], row[8] + 50_000, row[9]) for row in made_up[::4]]
+    records = spark.createDataFrame(made_up + resent, ORDER_RECORD)
+    _run_twice(spark, records, ORDER_RECORD, scratch,
+               lambda s: sorders.start_late_alerts(s, f"{scratch}/alerts", f"{scratch}/checkpoint", days=30))
+    wanted = {(row[0], row[1], row[3], row[4], (row[4] - row[3]).days) for row in made_up
+              if row[1] is not None and (row[4] - row[3]).days > 30}
+    found = [tuple(r) for r in spark.read.parquet(f"{scratch}/alerts").collect()]
+    assert len(found) == len(wanted) > 10 and set(found) == wanted

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -151,3 +153,23 @@ def test_long_runs_of_blanks_cost_no_more_than_text(spark, mode):
     line = "a" + " " * 1_000_000 + "b" + " " * 1000
     tokens = spark.createDataFrame([(line,)], "line string").select(F.explode(split_line("line", mode)).alias("t"))
     assert [r.t for r in tokens.where("t <> ''").collect()] == ["a", "b"]
+
+
+def _one_edit_away(word, letters):
+    """Every other text that one edit makes of a word."""
+    made = {word[:i] + new + word[i + gone:] for i in range(len(word) + 1) for gone in (0, 1) for new in ["", *letters]}
+    made |= {word[:i] + word[i + 1] + word[i] + word[i + 2:] for i in range(len(word) - 1)}
+    return made - {word, ""}
+
+
+def test_word_variants_equal_all_single_edits(spark):
+    chooser, letters = random.Random(5), "abé😀"
+    words = ["".join(chooser.choice(letters) for _ in range(min(chooser.randint(1, 6), chooser.randint(1, 6)))) for _ in range(3000)]
+    words += ["x" * 20_000]  # far longer than any frequent word
+    lines = [(" ,;\t"[i % 4].join(words[i : i + 7]),) for i in range(0, len(words), 7)] + [("",), (None,)]
+    counts = Counter(words)
+    wanted = {(w, v, n, counts[v]) for w, n in counts.items() if n * 200 >= len(words)
+              for v in _one_edit_away(w, letters) if 0 < counts[v] < n}
+    found = ops.word_variants(spark.createDataFrame(lines, "line string"), one_in=200).collect()
+    assert len(found) == len(wanted) > 50 and set(map(tuple, found)) == wanted
+    assert not ops.word_variants(spark.createDataFrame([], "line string")).count()

@@ -7,7 +7,7 @@ array where they can, so no row per token is materialized.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.text import is_number, non_empty, split_line
@@ -160,3 +160,39 @@ def find_phrases(index: DataFrame, phrases: list[str]) -> DataFrame:
     return met.groupBy("phrase", "length", "path", (F.col("place") - F.col("nth")).alias("start")).agg(
         F.count(F.lit(1)).alias("n"), F.max(first).alias("first")).where("n = length").select(
         "phrase", "path", "first.line_no", "first.pos")
+
+
+def _without(word: str, at: str) -> Column:
+    """The word without its code point number ``at``; whole at 0."""
+    return F.concat(F.substr(word, F.lit(1), F.col(at) - 1), F.substr(word, F.col(at) + 1))
+
+
+def _cuts(words: DataFrame, word: str, at: str) -> DataFrame:
+    """Each word whole and without each of its code points, as a hash of what is left."""
+    return words.withColumn(at, F.explode(F.sequence(F.lit(0), F.length(word)))).withColumn("rest", F.xxhash64(_without(word, at)))
+
+
+def word_variants(lines: DataFrame, one_in: int = 10_000) -> DataFrame:
+    """Rarer words that one edit turns into a frequent word.
+
+    An edit adds, removes or replaces a code point or swaps two neighbours.
+    Words that are one edit apart share what is left of them without one code
+    point, so they meet in an equality join instead of a comparison of all
+    pairs. A word is frequent if it makes up at least one in ``one_in`` of all
+    words, so there are at most ``one_in`` of them. Only words about as long
+    as one of those are cut up.
+    """
+    counts = (lines.select(F.explode(non_empty(split_line("line", "delimiters"))).alias("variant"))
+              .groupBy("variant").agg(F.count(F.lit(1)).alias("variant_occurrences")))
+    total = counts.agg(F.sum("variant_occurrences").alias("total"))
+    frequent = (counts.crossJoin(F.broadcast(total)).where(F.col("variant_occurrences") * one_in >= F.col("total"))
+                .select(F.col("variant").alias("word"), F.col("variant_occurrences").alias("occurrences")))
+    lengths = frequent.select(F.explode(F.sequence(F.length("word") - 1, F.length("word") + 1)).alias("length")).distinct()
+    near = counts.join(lengths, F.length("variant") == F.col("length"), "left_semi")
+    at, other = F.col("at"), F.col("variant_at")
+    swapped = (F.abs(at - other) == 1) & (F.substr("word", at, F.lit(1)) == F.substr("variant", other, F.lit(1)))
+    one_edit = F.when((at == 0) | (other == 0), at != other).otherwise((at == other) | swapped)
+    return (_cuts(frequent, "word", "at").join(_cuts(near, "variant", "variant_at"), "rest")
+            .where((F.col("variant_occurrences") < F.col("occurrences")) & one_edit
+                   & (_without("word", "at") == _without("variant", "variant_at")))
+            .select("word", "variant", "occurrences", "variant_occurrences").distinct())

@@ -219,3 +219,8 @@ ARTICLE_PHRASE_SEARCH_SQL = """
     SELECT phrase, path, line_no, pos FROM ahead
     JOIN phrases ON next[1:len(string_split(phrase, ' '))] = string_split(phrase, ' ')
 """
+
+
+def word_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rarer spellings close to each frequent word of the articles."""
+    return ops.word_variants(articles(spark, tables_dir))

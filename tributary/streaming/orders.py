@@ -145,3 +145,18 @@ def start_order_analytics(records: DataFrame, out: str, checkpoints: str, k: int
     """The whole running analytics: counts with top-k, and extremes."""
     return [start_product_counts(records, out, f"{checkpoints}/counts", k, trigger),
             start_delivery_extremes(records, out, f"{checkpoints}/extremes", trigger)]
+
+
+def start_late_alerts(records: DataFrame, out: str, checkpoint: str, days: int = 30,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Write one alert for every order that took more than ``days`` days, in the batch that brings it.
+
+    An order that is sent again with the same client and dates raises no
+    second alert, however late it comes, so the state keeps one key per late
+    order and nothing of the others. The sink lists the files of each finished
+    batch, so a batch that is repeated after a failure adds no alert.
+    """
+    late = ops.with_delivery_days(records.where(ops.is_valid())).where(F.col("delivery_days") > days)
+    alerts = (late.select("order_id", "client_id", "placed_date", "delivered_date", "delivery_days")
+              .dropDuplicates(["order_id", "client_id", "placed_date", "delivered_date"]))
+    return start(alerts.writeStream.format("parquet").option("path", out), checkpoint, trigger)
