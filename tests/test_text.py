@@ -170,6 +170,6 @@ def test_word_variants_equal_all_single_edits(spark):
     counts = Counter(words)
     wanted = {(w, v, n, counts[v]) for w, n in counts.items() if n * 200 >= len(words)
               for v in _one_edit_away(w, letters) if 0 < counts[v] < n}
-    found = ops.word_variants(spark.createDataFrame(lines, "line string"), one_in=200).collect()
+    found = ops.word_variants(ops.word_counts(spark.createDataFrame(lines, "line string")), one_in=200).collect()
     assert len(found) == len(wanted) > 50 and set(map(tuple, found)) == wanted
-    assert not ops.word_variants(spark.createDataFrame([], "line string")).count()
+    assert not ops.word_variants(ops.word_counts(spark.createDataFrame([], "line string"))).count()

@@ -168,11 +168,17 @@ def _without(word: str, at: str) -> Column:
 
 
 def _cuts(words: DataFrame, word: str, at: str) -> DataFrame:
-    """Each word whole and without each of its code points, as a hash of what is left."""
-    return words.withColumn(at, F.explode(F.sequence(F.lit(0), F.length(word)))).withColumn("rest", F.xxhash64(_without(word, at)))
+    """Each word once whole and once for each of its code points, numbered by ``at``."""
+    return words.withColumn(at, F.explode(F.sequence(F.lit(0), F.length(word))))
 
 
-def word_variants(lines: DataFrame, one_in: int = 10_000) -> DataFrame:
+def word_counts(lines: DataFrame) -> DataFrame:
+    """Occurrences of every word, cut at whitespace, commas and semicolons."""
+    return (lines.select(F.explode(non_empty(split_line("line", "delimiters"))).alias("word"))
+            .groupBy("word").agg(F.count(F.lit(1)).alias("occurrences")))
+
+
+def word_variants(counts: DataFrame, one_in: int = 10_000) -> DataFrame:
     """Rarer words that one edit turns into a frequent word.
 
     An edit adds, removes or replaces a code point or swaps two neighbours.
@@ -180,19 +186,20 @@ def word_variants(lines: DataFrame, one_in: int = 10_000) -> DataFrame:
     point, so they meet in an equality join instead of a comparison of all
     pairs. A word is frequent if it makes up at least one in ``one_in`` of all
     words, so there are at most ``one_in`` of them. Only words about as long
-    as one of those are cut up.
+    as one of those are cut up; the list of these lengths is short enough to
+    send to every task. ``counts`` holds the rows of ``word_counts`` and is
+    read several times, so store it first.
     """
-    counts = (lines.select(F.explode(non_empty(split_line("line", "delimiters"))).alias("variant"))
-              .groupBy("variant").agg(F.count(F.lit(1)).alias("variant_occurrences")))
-    total = counts.agg(F.sum("variant_occurrences").alias("total"))
-    frequent = (counts.crossJoin(F.broadcast(total)).where(F.col("variant_occurrences") * one_in >= F.col("total"))
-                .select(F.col("variant").alias("word"), F.col("variant_occurrences").alias("occurrences")))
+    total = counts.agg(F.sum("occurrences").alias("total"))
+    frequent = (counts.crossJoin(F.broadcast(total)).where(F.col("occurrences") * one_in >= F.col("total"))
+                .select("word", "occurrences"))
+    variants = counts.select(F.col("word").alias("variant"), F.col("occurrences").alias("variant_occurrences"))
     lengths = frequent.select(F.explode(F.sequence(F.length("word") - 1, F.length("word") + 1)).alias("length")).distinct()
-    near = counts.join(lengths, F.length("variant") == F.col("length"), "left_semi")
+    near = variants.join(F.broadcast(lengths), F.length("variant") == F.col("length"), "left_semi")
     at, other = F.col("at"), F.col("variant_at")
     swapped = (F.abs(at - other) == 1) & (F.substr("word", at, F.lit(1)) == F.substr("variant", other, F.lit(1)))
     one_edit = F.when((at == 0) | (other == 0), at != other).otherwise((at == other) | swapped)
-    return (_cuts(frequent, "word", "at").join(_cuts(near, "variant", "variant_at"), "rest")
-            .where((F.col("variant_occurrences") < F.col("occurrences")) & one_edit
-                   & (_without("word", "at") == _without("variant", "variant_at")))
+    return (_cuts(frequent, "word", "at")
+            .join(_cuts(near, "variant", "variant_at"), _without("word", "at") == _without("variant", "variant_at"))
+            .where((F.col("variant_occurrences") < F.col("occurrences")) & one_edit)
             .select("word", "variant", "occurrences", "variant_occurrences").distinct())

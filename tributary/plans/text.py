@@ -222,5 +222,7 @@ ARTICLE_PHRASE_SEARCH_SQL = """
 
 
 def word_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rarer spellings close to each frequent word of the articles."""
-    return ops.word_variants(articles(spark, tables_dir))
+    """Count the articles' words once, then find the rarer spellings close to each frequent word."""
+    path = scratch_path(spark, "word-counts")
+    ops.word_counts(articles(spark, tables_dir)).write.parquet(path)
+    return ops.word_variants(spark.read.parquet(path))
