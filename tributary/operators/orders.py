@@ -183,8 +183,8 @@ def product_popularity(elements: DataFrame) -> DataFrame:
                  F.countDistinct("client_id").alias("client_count")))
 
 
-def products_ordered_together(valid: DataFrame, k: int = 5) -> DataFrame:
-    """For every product, the ``k`` products found most often in the same order.
+def together_counts(valid: DataFrame) -> DataFrame:
+    """Orders that hold both products, for each ordered pair: ``product_id``, ``partner_id``, ``order_count``.
 
     A re-sent order counts once: its records meet as distinct product sets, of
     which there is normally one, and a pair found in an earlier set of the
@@ -205,8 +205,12 @@ def products_ordered_together(valid: DataFrame, k: int = 5) -> DataFrame:
     both = pairs.select("order_count", F.explode(F.array(
         F.struct(F.col("one").alias("product_id"), F.col("other").alias("partner_id")),
         F.struct(F.col("other").alias("product_id"), F.col("one").alias("partner_id")))).alias("p"))
-    return rank_top(both.select("p.product_id", "p.partner_id", "order_count"), k,
-                    group="product_id", item="partner_id", count="order_count")
+    return both.select("p.product_id", "p.partner_id", "order_count")
+
+
+def products_ordered_together(valid: DataFrame, k: int = 5) -> DataFrame:
+    """For every product, the ``k`` products found most often in the same order."""
+    return rank_top(together_counts(valid), k, group="product_id", item="partner_id", count="order_count")
 
 
 def approx_distinct_products(valid: DataFrame) -> DataFrame:
