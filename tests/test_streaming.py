@@ -107,6 +107,19 @@ def test_word_count_and_stopwords_stream(spark, scratch):
     assert sorted(kept.collect()) == sorted(batch.collect())
 
 
+def test_streamed_stopword_removal_holds_no_batch_in_memory(spark, scratch, monkeypatch):
+    lines = spark.createDataFrame([("f", i, f"the {i}, master,, of") for i in range(40)], TEXT_LINE)
+    stop = spark.createDataFrame([("the",)], "token string")
+    held = []
+    monkeypatch.setattr(type(lines), "persist", lambda df, *level: held.append(df) or df)
+    out = f"{scratch}/out"
+    _run_twice(spark, lines, TEXT_LINE, scratch,
+               lambda s: stext.start_stopword_removal(s, stop, out, f"{scratch}/c"))
+    written = sorted(r.value for r in spark.read.text(f"{out}/text").collect())
+    assert written == sorted([str(i) for i in range(40)] + ["", "", "", "master", "of"] * 40)
+    assert not held
+
+
 def test_streamed_upsert_ignores_replays(spark, scratch):
     url = jdbc.derby_url(os.path.join(scratch, "db"))
     changes = spark.createDataFrame(

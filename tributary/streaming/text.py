@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tributary.functions.text import split_line
 from tributary.operators import text as ops
-from tributary.streaming.runtime import VersionedTable, batch_writer, start
+from tributary.streaming.runtime import VersionedTable, start
 
 
 def occurrences_table(out: str) -> VersionedTable:
@@ -43,12 +43,16 @@ def start_stopword_removal(lines: DataFrame, stop_tokens: DataFrame, out: str, c
 
     The stop list is a static table joined to every micro-batch. Each batch
     writes its positioned tokens and a text folder of the tokens, both
-    named by batch id, so a replay overwrites rather than repeats.
+    named by batch id, so a replay overwrites rather than repeats. The text
+    is written from the stored tokens, so lines are cut up once and no batch
+    has to be held in memory.
     """
     kept = ops.remove_stopwords(ops.tokenize(lines, "delimiters"), stop_tokens)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/tokens/batch_id={batch_id}")
-        batch.select(F.col("token").alias("value")).write.mode("overwrite").text(f"{out}/text/batch_id={batch_id}")
+        tokens = f"{out}/tokens/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(tokens)
+        stored = batch.sparkSession.read.schema(batch.schema).parquet(tokens)
+        stored.select(F.col("token").alias("value")).write.mode("overwrite").text(f"{out}/text/batch_id={batch_id}")
 
-    return start(kept.writeStream.foreachBatch(batch_writer(write)), checkpoint, trigger)
+    return start(kept.writeStream.foreachBatch(write), checkpoint, trigger)
