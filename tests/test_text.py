@@ -148,6 +148,27 @@ def test_text_files_round_trip(spark, scratch):
     assert sorted(r.line for r in read_lines_back(spark, folder, "line").collect()) == sorted(lines)
 
 
+def test_one_file_is_written_by_many_tasks(spark, scratch):
+    from tributary.sources.text import read_lines_back, write_lines
+    # Made-up lines; texts at the start of several tasks' rows look like a byte-order mark, and some tasks have no rows.
+    lines = spark.range(0, 4000, 1, 8).where("id >= 500 AND NOT id BETWEEN 1500 AND 1999").selectExpr(
+        "concat(if(id % 500 = 0, '\ufeff', ''), 'ü', id) AS line")
+    folder = os.path.join(scratch, "one file")
+    write_lines(spark.range(3).selectExpr("'old' AS line"), "line", folder)
+    spark.sparkContext.setJobGroup(folder, "write one file")
+    try:
+        write_lines(lines, "line", folder, single_file=True)
+        tracker = spark.sparkContext.statusTracker()
+        stages = [s for job in tracker.getJobIdsForGroup(folder) for s in tracker.getJobInfo(job).stageIds]
+        assert min(tracker.getStageInfo(s).numTasks for s in stages) == 7  # a task without rows leaves no file to copy
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len([f for f in os.listdir(folder) if not f.startswith((".", "_SUCCESS"))]) == 1
+    assert [r.line for r in read_lines_back(spark, folder, "line").collect()] == [r.line for r in lines.collect()]
+    write_lines(lines.where("line = ''"), "line", folder, single_file=True)
+    assert read_lines_back(spark, folder, "line").count() == 0
+
+
 @pytest.mark.parametrize("mode", ["whitespace", "digit_boundary", "delimiters"])
 def test_long_runs_of_blanks_cost_no_more_than_text(spark, mode):
     line = "a" + " " * 1_000_000 + "b" + " " * 1000
