@@ -70,6 +70,33 @@ def test_merged_transforms_find_all_equal_substrings(monkeypatch):
         assert sorted(map(sorted, found.values())) == sorted(map(sorted, wanted.values()))
 
 
+def test_many_anchors_are_merged_in_small_blocks(monkeypatch):
+    chooser = random.Random(4)
+    rows = []
+    for anchor in range(1500):
+        passage = chooser.randbytes(120)
+        rows += [(anchor, anchor, 0, passage + b"left", False), (anchor, anchor + 1500, 7, b"right" + passage, False)]
+    batch = pa.RecordBatch.from_pylist([dict(zip(("anchor", "id", "start", "body", "repeated"), r, strict=True)) for r in rows])
+    blocks = []
+
+    def measured(strings, size):
+        blocks.append(sum(map(len, strings)))
+        return bwt.equal_substrings(strings, size)
+
+    monkeypatch.setattr(repeats, "equal_substrings", measured)
+    found = [row for b in repeats.merge_stretches(iter([batch]), 100) for row in b.to_pylist()]
+    assert sum(blocks) == sum(len(r[3]) for r in rows)
+    assert max(blocks) <= 1 << 16  # the processor's cache holds one block; larger ones take several times as long
+    assert found == [{"id": anchor + 1500, "start": 12, "stop": 132} for anchor in range(1500)]
+
+
+@pytest.mark.parametrize("largest", [1 << 8, 1 << 40, 1 << 62])
+def test_sort_order_keeps_equal_numbers_as_they_stand(largest):
+    chooser = random.Random(largest)
+    keys = [chooser.choice([0, 1, largest // 2, largest]) for _ in range(500)]
+    assert bwt.sort_order(np.array(keys)).tolist() == sorted(range(500), key=lambda i: keys[i])
+
+
 def test_repeated_passages_are_removed_byte_by_byte(spark):
     chooser = random.Random(5)
     base = "".join(chooser.choice("ab é") for _ in range(500))

@@ -15,6 +15,32 @@ import numpy as np
 SHARD = 1 << 14
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """The order that sorts numbers from 0 up; equal ones stay as they stand."""
+    bits = len(keys).bit_length()
+    if keys.itemsize <= 2 or int(keys.max()) >> (63 - bits):
+        return np.argsort(keys, kind="stable")
+    # sorting plain numbers is much faster than sorting their places, so each number carries its place
+    return np.sort(keys.astype(np.int64) << bits | np.arange(len(keys))) & ((1 << bits) - 1)
+
+
+def ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts the keys, and each key's rank among the distinct ones."""
+    order = sort_order(keys)
+    found = keys[order]
+    rank = np.zeros(len(keys), np.int64)
+    rank[order[1:]] = np.cumsum(found[1:] != found[:-1])
+    return order, rank
+
+
+def twice_as_far(rank: np.ndarray, left: np.ndarray, length: int) -> np.ndarray:
+    """Keys that compare suffixes by ``2 * length`` symbols, from their ranks by the first ``length``."""
+    beyond = np.zeros(len(rank), np.int64)
+    beyond[:-length] = rank[length:] + 1
+    beyond[left < length] = 0
+    return rank * (int(rank.max()) + 2) + beyond
+
+
 def sorted_suffixes(codes: np.ndarray, left: np.ndarray, length: int) -> np.ndarray:
     """Suffixes of a shard's strings in order.
 
@@ -25,14 +51,9 @@ def sorted_suffixes(codes: np.ndarray, left: np.ndarray, length: int) -> np.ndar
     """
     rank = codes.astype(np.int64)
     while True:
-        beyond = np.minimum(np.arange(len(codes)) + length, len(codes) - 1)
-        order = np.argsort(rank * (len(codes) + 1 + int(rank.max())) + np.where(left >= length, rank[beyond] + 1, 0), kind="stable")
-        key = np.stack([rank, np.where(left >= length, rank[beyond] + 1, 0)])[:, order]
-        new = np.zeros(len(codes), np.int64)
-        new[1:] = np.cumsum((key[:, 1:] != key[:, :-1]).any(axis=0))
-        rank[order] = new
+        order, rank = ranked(twice_as_far(rank, left, length))
         length *= 2
-        if length > left.max() or new[-1] == len(codes) - 1:
+        if length > left.max() or rank[order[-1]] == len(codes) - 1:
             return order
 
 
@@ -48,11 +69,14 @@ def equal_substrings(strings: list[bytes], size: int) -> tuple[np.ndarray, np.nd
     left = np.repeat(ends, lengths) - np.arange(len(symbols))
 
     # each suffix's first few symbols, as one number; a suffix that ends among them has its mark there
-    step = next(n for n in (4, 3, 2, 1) if size % n == 0)
+    step = next(n for n in (5, 4, 3, 2, 1) if size % n == 0)
+    padded = np.append(symbols, np.zeros(step, np.int16))
     grams = np.zeros(len(symbols), np.int64)
     for j in range(step):
-        grams = grams * 257 + np.where(left >= j, symbols[np.minimum(np.arange(len(symbols)) + j, len(symbols) - 1)], 0)
-    codes = np.unique(grams, return_inverse=True)[1]
+        grams = grams * 257 + padded[j : j + len(symbols)] * (left >= j)
+    codes = ranked(grams)[1]
+    if size % (2 * step) == 0:
+        codes, step = ranked(twice_as_far(codes, left, step))[1], 2 * step
     codes = codes.astype(np.uint16 if codes.max() < 1 << 16 else np.int32)
 
     # every shard's suffixes in order, and the transform: the symbols before each, or its string's last ones
@@ -72,7 +96,7 @@ def equal_substrings(strings: list[bytes], size: int) -> tuple[np.ndarray, np.nd
     for _ in range(size // step):
         read = np.empty_like(before)
         read[np.argsort(merged, kind="stable")] = before
-        order = np.argsort(read, kind="stable")
+        order = sort_order(read)
         read, interval, merged = read[order], interval[order], merged[order]
         fixed = ending[read]
         new = fixed.copy()

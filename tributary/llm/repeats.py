@@ -29,7 +29,8 @@ SIZE, ANCHOR = 100, 32
 #: Stands for a null doc_id while documents are put in order; it comes first.
 NO_ID = -(1 << 63)
 #: Bytes of different stretches whose transforms are merged at once, or one anchor's stretches if they are longer.
-MERGED_BYTES = 2 << 20
+#: So few stay in the processor's cache, and 16 bits number all their short runs of symbols.
+MERGED_BYTES = 1 << 16
 #: Different stretches of one anchor that are merged; if it has more, each of their strings is settled by its own hash.
 CROWD = 4096
 
